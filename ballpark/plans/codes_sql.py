@@ -1,0 +1,32 @@
+"""Reference SQL of the code lookups (see :mod:`ballpark.plans.codes`)."""
+
+from ballpark.plans.sql_parts import BAT_CODE, GAME_DATE, HOME, SEASON, franchise, matchup_code
+
+CANONICAL_TEAM = f"""
+SELECT team, {matchup_code("team")} AS canonical
+FROM (SELECT visitingteam AS team FROM plays UNION SELECT {HOME} AS team FROM plays) codes
+"""
+
+CANONICAL_FRANCHISE = f"""
+SELECT DISTINCT team, {franchise("team")} AS franchise FROM rosters WHERE team IS NOT NULL
+"""
+
+GAMEID_PARTS = f"""
+SELECT gameid, {HOME} AS home,
+  CASE WHEN regexp_full_match(substr(gameid, 4, 8), '[0-9]{{8}}') THEN {GAME_DATE} END AS game_date,
+  {SEASON} AS season,
+  CASE WHEN regexp_full_match(substr(gameid, 12, 1), '[0-9]')
+       THEN CAST(substr(gameid, 12, 1) AS INTEGER) END AS game_number
+FROM (SELECT DISTINCT gameid FROM plays) g
+"""
+
+BATTING_TEAM = f"""
+SELECT DISTINCT gameid, battingteam, {BAT_CODE} AS batting_team FROM plays
+"""
+
+QUERIES = {
+    "canonical_team": CANONICAL_TEAM,
+    "canonical_franchise": CANONICAL_FRANCHISE,
+    "gameid_parts": GAMEID_PARTS,
+    "batting_team": BATTING_TEAM,
+}

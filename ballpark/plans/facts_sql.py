@@ -1,0 +1,14 @@
+"""Reference SQL of the per-play facts (see :mod:`ballpark.plans.facts`)."""
+
+from ballpark.plans.sql_parts import (BATTER_TOTALS, PLAY_INDICATORS, RUNNING_EVENTS,
+                                      steal_counts, steal_season_totals)
+
+QUERIES = {
+    "play_indicators": PLAY_INDICATORS,
+    "batter_totals": BATTER_TOTALS,
+    "running_events": RUNNING_EVENTS,
+    "stolen_bases": steal_counts("SB", "sb"),
+    "caught_stealing": steal_counts("CS", "cs"),
+    "stolen_base_season_totals": steal_season_totals("SB", "sb"),
+    "caught_stealing_season_totals": steal_season_totals("CS", "cs"),
+}

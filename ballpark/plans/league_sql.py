@@ -1,0 +1,28 @@
+"""Reference SQL of the league values (see :mod:`ballpark.plans.league`)."""
+
+from ballpark.plans.sql_parts import (LEAGUE_GAMES, LEAGUE_GDP, LEAGUE_PA, LEAGUE_WSB,
+                                      RUNS_PER_OUT, RUNS_PER_WIN, SEASON)
+
+SEASON_LEAGUE_CONSTANTS = f"""
+SELECT s.season, g.lggdp, g.lggdpo, o.lgrpo, w.rpw, b.lgwsb, n.lgg, p.lgpa,
+  k.woba, k.wobascale, k.runsb, k.runcs
+FROM (SELECT DISTINCT {SEASON} AS season FROM plays) s
+LEFT JOIN ({LEAGUE_GDP}) g ON g.season = s.season
+LEFT JOIN ({RUNS_PER_OUT}) o ON o.season = s.season
+LEFT JOIN ({RUNS_PER_WIN}) w ON w.season = s.season
+LEFT JOIN ({LEAGUE_WSB}) b ON b.season = s.season
+LEFT JOIN ({LEAGUE_GAMES}) n ON n.season = s.season
+LEFT JOIN ({LEAGUE_PA}) p ON p.season = s.season
+LEFT JOIN woba_constants k ON k.season = s.season
+WHERE s.season > 1900
+"""
+
+QUERIES = {
+    "league_gdp": LEAGUE_GDP,
+    "runs_per_out": RUNS_PER_OUT,
+    "runs_per_win": RUNS_PER_WIN,
+    "league_games": LEAGUE_GAMES,
+    "league_pa": LEAGUE_PA,
+    "league_wsb": LEAGUE_WSB,
+    "season_league_constants": SEASON_LEAGUE_CONSTANTS,
+}

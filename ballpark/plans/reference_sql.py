@@ -1,0 +1,9 @@
+"""All reference SQL statements by query name (DuckDB dialect)."""
+
+from ballpark.plans import (codes_sql, facts_sql, league_sql, matchups_sql, one_and_done_sql,
+                            value_sql)
+
+QUERIES: dict[str, str] = {
+    **codes_sql.QUERIES, **matchups_sql.QUERIES, **facts_sql.QUERIES, **league_sql.QUERIES,
+    **one_and_done_sql.QUERIES, **value_sql.QUERIES,
+}

@@ -1,0 +1,25 @@
+"""Every job against its reference SQL, on the main and on the odd tables."""
+
+import pytest
+
+from ballpark import jobs
+from ballpark.plans.reference_sql import QUERIES
+from tests.compare import assert_same, duck
+
+# Query name -> job (most share the name).
+JOBS = {name: getattr(jobs, name) for name in QUERIES if hasattr(jobs, name)}
+JOBS["one_and_done"] = jobs.one_and_done_set
+
+
+def test_every_reference_statement_has_a_job():
+    assert set(JOBS) == set(QUERIES)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_sf001(spark, sf01, name):
+    assert_same(JOBS[name](spark, sf01), QUERIES[name], duck(sf01))
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_matches_reference_odd(spark, odd, name):
+    assert_same(JOBS[name](spark, odd), QUERIES[name], duck(odd))
