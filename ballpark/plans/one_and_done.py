@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ballpark.functions import metrics as M
 from ballpark.functions import teams as T
 from ballpark.operators.joins import broadcast_if_small
+from ballpark.operators.materialize import materialize
 from ballpark.operators.rank import best_in_group, rank_in_group
 from ballpark.plans import facts as FX
 
@@ -125,9 +126,11 @@ class OneAndDone:
 
     def __init__(self, plays: DataFrame, rosters: DataFrame,
                  batting: bool = True, running: bool = True):
-        self.keys = one_and_done_keys(rosters)
-        self.matched = matching_facts(FX.player_facts(plays, batting=batting, running=running),
-                                      self.keys)
+        # Keys and matched facts are stored once; totals, steals and the
+        # runs-created join all read them.
+        self.keys = materialize(one_and_done_keys(rosters))
+        self.matched = materialize(matching_facts(
+            FX.player_facts(plays, batting=batting, running=running), self.keys))
 
     def batter_totals(self) -> DataFrame:
         return batter_season_totals(self.matched)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ballpark.functions import metrics as M
 from ballpark.functions import teams as T
+from ballpark.operators.materialize import materialize
 from ballpark.plans import facts as FX
 from ballpark.plans import league as LG
 
@@ -70,31 +71,53 @@ def _with_league(groups: DataFrame, league: DataFrame, cols) -> DataFrame:
 # Metrics over batting groups
 
 
-def wraa_rows(groups: DataFrame, woba: DataFrame) -> DataFrame:
-    """wRAA of groups with season > 1900 and ab + bb + hbp + sh + sf > 0."""
-    d = F.col("ab") + F.col("bb") + F.col("hbp") + F.col("sh") + F.col("sf")
-    consts = woba.select("season", "woba", "wobascale", "wbb", "whbp", "w1b", "w2b", "w3b", "whr")
-    j = LG.modern(groups).where(d > 0).join(F.broadcast(consts), "season", "left")
-    totals = {n: F.col(n) for n in FX.TOTALS}
-    k = {n: F.col(n) for n in ("woba", "wobascale", "wbb", "whbp", "w1b", "w2b", "w3b", "whr")}
-    return j.select("batterid", "season", "team", M.wraa(totals, k).alias("wraa"))
+def group_values(groups: DataFrame, league: DataFrame, woba: DataFrame) -> DataFrame:
+    """Row-wise run values of each batting group with season > 1900.
 
-
-def wgdp_rows(groups: DataFrame, league: DataFrame) -> DataFrame:
-    j = _with_league(groups, league, ("lggdp", "lggdpo", "lgrpo"))
+    wRAA, wGDP, wSB and replacement runs depend only on the group's totals
+    and its season's league row, so they come out of one projection over
+    the groups joined to two one-row-per-season frames (broadcast).
+    Columns: batterid, season, team, d (wRAA's denominator), wraa, wgdp, sb,
+    cs, lgwsb, wsb, rlr, rpw.
+    """
+    lg = league.select("season", "lggdp", "lggdpo", "lgrpo", "lgwsb", "runsb", "runcs",
+                       "lgg", "lgpa", "rpw")
+    weights = woba.select("season", "woba", "wobascale", "wbb", "whbp", "w1b", "w2b", "w3b",
+                          "whr")
+    j = (LG.modern(groups).join(F.broadcast(lg), "season", "left")
+         .join(F.broadcast(weights), "season", "left"))
     c = F.col
-    return j.select("batterid", "season", "team",
-                    M.wgdp(c("lggdp"), c("lggdpo"), c("gdpo"), c("gdp"), c("lgrpo")).alias("wgdp"))
+    d = c("ab") + c("bb") + c("hbp") + c("sh") + c("sf")
+    totals = {n: c(n) for n in FX.TOTALS}
+    k = {n: c(n) for n in ("woba", "wobascale", "wbb", "whbp", "w1b", "w2b", "w3b", "whr")}
+    sb, cs = _steal_value("sb"), _steal_value("cs")
+    chances = c("h_1b") + c("bb") + c("hbp")
+    return j.select(
+        "batterid", "season", "team", d.alias("d"),
+        M.wraa(totals, k).alias("wraa"),
+        M.wgdp(c("lggdp"), c("lggdpo"), c("gdpo"), c("gdp"), c("lgrpo")).alias("wgdp"),
+        sb.alias("sb"), cs.alias("cs"), "lgwsb",
+        M.wsb(sb, c("runsb"), cs, c("runcs"), c("lgwsb"), chances).alias("wsb"),
+        M.replacement_runs(c("lgg"), c("rpw"), c("pa"), c("lgpa")).alias("rlr"),
+        "rpw",
+    )
 
 
-def wsb_rows(groups: DataFrame, league: DataFrame) -> DataFrame:
-    """wSB per group; ``groups`` carries its own steal counts."""
-    j = _with_league(groups, league, ("lgwsb", "runsb", "runcs"))
-    sb, cs = _steal_value("sb"), _steal_value("cs")
-    chances = F.col("h_1b") + F.col("bb") + F.col("hbp")
-    return j.select("batterid", "season", "team", sb.alias("sb"), cs.alias("cs"), "lgwsb",
-                    M.wsb(sb, F.col("runsb"), cs, F.col("runcs"), F.col("lgwsb"), chances)
-                    .alias("wsb"))
+def wraa_rows(values: DataFrame) -> DataFrame:
+    """wRAA of groups with ab + bb + hbp + sh + sf > 0."""
+    return values.where(F.col("d") > 0).select("batterid", "season", "team", "wraa")
+
+
+def wgdp_rows(values: DataFrame) -> DataFrame:
+    return values.select("batterid", "season", "team", "wgdp")
+
+
+def wsb_rows(values: DataFrame) -> DataFrame:
+    return values.select("batterid", "season", "team", "sb", "cs", "lgwsb", "wsb")
+
+
+def replacement_rows(values: DataFrame) -> DataFrame:
+    return values.select("batterid", "season", "team", "rlr")
 
 
 def _flag_groups(groups: DataFrame) -> DataFrame:
@@ -143,13 +166,6 @@ def baserunning_rows(wgdp: DataFrame, wsb: DataFrame) -> DataFrame:
     return j.select("batterid", "season", "team", "wgdp", "wsb", bsr.alias("bsr"))
 
 
-def replacement_rows(groups: DataFrame, league: DataFrame) -> DataFrame:
-    j = _with_league(groups, league, ("lgg", "rpw", "lgpa"))
-    c = F.col
-    return j.select("batterid", "season", "team",
-                    M.replacement_runs(c("lgg"), c("rpw"), c("pa"), c("lgpa")).alias("rlr"))
-
-
 def defense_franchise(defense: DataFrame, team_franchise: DataFrame) -> DataFrame:
     """Fielding rows with the franchise of their team code (NULL if unmapped).
 
@@ -195,16 +211,15 @@ def positional_rows(groups: DataFrame, rosters: DataFrame, fielding: DataFrame,
 # Wins above replacement
 
 
-def war_rows(wraa: DataFrame, bsr: DataFrame, rpos: DataFrame, rlr: DataFrame,
-             league: DataFrame, names: DataFrame | None = None,
-             zero_rpos: bool = True) -> DataFrame:
-    """Combine the run values of each batting group into WAR.
+def war_rows(values: DataFrame, bsr: DataFrame, rpos: DataFrame,
+             names: DataFrame | None = None, zero_rpos: bool = True) -> DataFrame:
+    """Combine the run values of each batting group (with d > 0) into WAR.
 
     ``names`` (batterid, season, lastname, firstname) joins on batter and
     season only, so a season with two one-and-done franchises joins twice.
     Positional runs are summed over every joined row of a group.
     """
-    j = wraa
+    j = values.where(F.col("d") > 0).select("batterid", "season", "team", "wraa", "rlr", "rpw")
     name_cols = []
     if names is not None:
         j = j.join(names, ["batterid", "season"], "left")
@@ -212,9 +227,7 @@ def war_rows(wraa: DataFrame, bsr: DataFrame, rpos: DataFrame, rlr: DataFrame,
     j = (j.join(bsr.select("batterid", "season", "team", "bsr"),
                 ["batterid", "season", "team"], "left")
          .join(rpos.select("batterid", F.col("year").alias("season"), "team", "rpos"),
-               ["batterid", "season", "team"], "left")
-         .join(rlr, ["batterid", "season", "team"], "left")
-         .join(F.broadcast(league.select("season", "rpw")), "season", "left"))
+               ["batterid", "season", "team"], "left"))
     total = F.sum("rpos")
     rpos_sum = F.coalesce(total, F.lit(0.0)) if zero_rpos else total
     g = j.groupBy("batterid", *name_cols, "season", "team", "wraa", "bsr", "rlr", "rpw") \
@@ -235,18 +248,20 @@ class ValueModel:
             plays = plays.where(T.season_of(F.col("gameid")) == F.lit(season))
             game_logs = game_logs.where(F.year("game_date") == F.lit(season))
         self.plays, self.game_logs, self.woba = plays, game_logs, woba
-        self.facts = FX.player_facts(plays, by_franchise=True)
+        # Stored once: every metric reads these instead of re-scanning plays.
+        self.facts = materialize(FX.player_facts(plays, by_franchise=True))
         self.groups = batting_rows(self.facts)
-        self.league = league_of(self.facts, plays, game_logs, woba)
+        self.league = materialize(league_of(self.facts, plays, game_logs, woba))
+        self.values = group_values(self.groups, self.league, woba)
 
     def wraa(self) -> DataFrame:
-        return wraa_rows(self.groups, self.woba)
+        return wraa_rows(self.values)
 
     def wgdp(self) -> DataFrame:
-        return wgdp_rows(self.groups, self.league)
+        return wgdp_rows(self.values)
 
     def wsb(self) -> DataFrame:
-        return wsb_rows(self.groups, self.league)
+        return wsb_rows(self.values)
 
     def wsb_by_flags(self) -> DataFrame:
         return wsb_flag_rows(self.groups, self.league)
@@ -256,7 +271,7 @@ class ValueModel:
         return baserunning_rows(self.wgdp(), wsb)
 
     def replacement(self) -> DataFrame:
-        return replacement_rows(self.groups, self.league)
+        return replacement_rows(self.values)
 
     def positional(self, rosters: DataFrame, defense: DataFrame, team_franchise: DataFrame,
                    fallback: bool = True) -> DataFrame:
@@ -265,9 +280,11 @@ class ValueModel:
 
     def season_war(self, rosters, defense, team_franchise) -> DataFrame:
         """WAR with the diagnostic base-running rows and strict positional runs."""
-        return war_rows(self.wraa(), self.baserunning(by_flags=True),
+        values = materialize(self.values)
+        bsr = baserunning_rows(wgdp_rows(values), self.wsb_by_flags())
+        return war_rows(values, bsr,
                         self.positional(rosters, defense, team_franchise, fallback=False),
-                        self.replacement(), self.league, zero_rpos=False)
+                        zero_rpos=False)
 
 
 class OneAndDoneValue:
@@ -283,23 +300,24 @@ class OneAndDoneValue:
                  team_franchise: DataFrame, game_logs: DataFrame, woba: DataFrame):
         from ballpark.plans.one_and_done import matching_facts, one_and_done_keys
 
-        self.keys = one_and_done_keys(rosters)
-        facts = FX.player_facts(plays)
+        # Stored once: the plays are scanned for the facts (and for the
+        # distinct games of the league table) and never again.
+        self.keys = materialize(one_and_done_keys(rosters))
+        facts = materialize(FX.player_facts(plays))
         by_franchise = FX.to_franchise(facts)
-        self.league = league_of(facts, plays, game_logs, woba)
+        self.league = materialize(league_of(facts, plays, game_logs, woba))
         groups = LG.modern(batting_rows(matching_facts(facts, self.keys)))
-        self.groups = attach_steals(groups, by_franchise)
+        self.groups = materialize(attach_steals(groups, by_franchise))
         self.rosters, self.defense, self.team_franchise = rosters, defense, team_franchise
         self.woba = woba
 
     def war(self) -> DataFrame:
-        wgdp = wgdp_rows(self.groups, self.league)
-        bsr = baserunning_rows(wgdp, wsb_rows(self.groups, self.league))
+        values = materialize(group_values(self.groups, self.league, self.woba))
+        bsr = baserunning_rows(wgdp_rows(values), wsb_rows(values))
         rpos = positional_rows(self.groups, self.rosters,
                                defense_franchise(self.defense, self.team_franchise), True)
         names = self.keys.select(F.col("playerid").alias("batterid"),
                                  F.col("yr").alias("season"), "lastname", "firstname")
-        w = war_rows(wraa_rows(self.groups, self.woba), bsr, rpos,
-                     replacement_rows(self.groups, self.league), self.league, names=names)
+        w = war_rows(values, bsr, rpos, names=names)
         return w.select("batterid", "lastname", "firstname", F.col("season").alias("yr"), "team",
                         "wraa", "bsr", "rpos", "rlr", "rpw", "war")

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpoint files written by a job are removed once no frame uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
