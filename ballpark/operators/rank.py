@@ -68,8 +68,11 @@ def rank_in_group(df: DataFrame, by: list[str], value: str, out: str,
     offsets = pieces.withColumn(offset, F.coalesce(F.sum(piece).over(earlier), F.lit(0))) \
         .drop(piece)
 
-    ranks = (local.join(offsets, on=[pid, *by], how="inner")
-             .select(*by, value, (F.lit(1) + F.col(offset) + F.col(ahead)).cast("int").alias(out)))
+    lo, of = local.alias("_rk_l"), offsets.alias("_rk_o")
+    on = [F.col(f"_rk_l.{k}").eqNullSafe(F.col(f"_rk_o.{k}")) for k in [pid, *by]]
+    ranks = lo.join(of, on=on, how="inner").select(
+        *[F.col(f"_rk_l.{k}") for k in by], F.col(f"_rk_l.{value}"),
+        (F.lit(1) + F.col(f"_rk_o.{offset}") + F.col(f"_rk_l.{ahead}")).cast("int").alias(out))
     keys = by + [value]
     r = ranks.alias("_rk")
     cond = [F.col(f"_rk_src.{k}").eqNullSafe(F.col(f"_rk.{k}")) for k in keys]
