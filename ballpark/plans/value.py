@@ -301,13 +301,14 @@ class OneAndDoneValue:
         from ballpark.plans.one_and_done import matching_facts, one_and_done_keys
 
         # Stored once: the plays are scanned for the facts (and for the
-        # distinct games of the league table) and never again.
+        # distinct games of the league table) and never again; the keys serve
+        # the match, the size check and the names.
         self.keys = materialize(one_and_done_keys(rosters))
         facts = materialize(FX.player_facts(plays))
         by_franchise = FX.to_franchise(facts)
-        self.league = materialize(league_of(facts, plays, game_logs, woba))
+        self.league = league_of(facts, plays, game_logs, woba)
         groups = LG.modern(batting_rows(matching_facts(facts, self.keys)))
-        self.groups = materialize(attach_steals(groups, by_franchise))
+        self.groups = attach_steals(groups, by_franchise)
         self.rosters, self.defense, self.team_franchise = rosters, defense, team_franchise
         self.woba = woba
 
