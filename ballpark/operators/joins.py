@@ -1,9 +1,11 @@
 """Join helpers that keep broadcasts bounded.
 
-A side is broadcast only when its size is bounded: either by construction
-(one row per season, per calendar date, per rule) or by an explicit row count
-taken before the join.  Otherwise the join is left to a shuffle, where
-adaptive execution splits skewed partitions at run time.
+A side is broadcast explicitly only when its size is bounded by construction
+(one row per season, per calendar date, per team code).  Every other join is
+written as a plain join: adaptive execution measures the shuffled sides at
+run time, broadcasts a side whose measured size is under
+``spark.sql.adaptive.autoBroadcastJoinThreshold`` and otherwise keeps the
+shuffle join, splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -11,11 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast after a count.  Dimension rows here
-# are narrow (ids, codes, a few numbers), so this stays well under the
-# executor memory a broadcast may take.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def bounded(df: DataFrame) -> DataFrame:
     """Broadcast a side whose row count is bounded by its key domain.
@@ -24,14 +21,3 @@ def bounded(df: DataFrame) -> DataFrame:
     their size does not grow with the fact table.
     """
     return F.broadcast(df)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else return it as is.
-
-    The check counts at most ``max_rows + 1`` rows, so it stops early on a
-    large side.  Frames passed here are small dimensions (rosters-derived
-    keys), whose recomputation for the count is cheap next to the fact scan.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

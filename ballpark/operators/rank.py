@@ -46,14 +46,15 @@ def rank_in_group(df: DataFrame, by: list[str], value: str, out: str,
        piece and group) gives the rows ahead in earlier pieces;
     5. join the ranks back to the rows on (group, value), NULL-safe.
 
-    The range-partitioned counts are materialised once, so steps 3 and 4 see
-    the same partition ids.  Without a shared checkpoint folder the plain
-    window is used instead.
+    The input is stored once (it is read by step 1 and by step 5), and so
+    are the range-partitioned counts, so steps 3 and 4 see the same partition
+    ids.  Without a shared checkpoint folder the plain window is used instead.
     """
     if not can_materialize(df):
         w = Window.partitionBy(*by).orderBy(_order(value, nulls_first))
         return df.withColumn(out, F.rank().over(w))
     n_col, pid, piece, ahead, offset = "_rk_n", "_rk_pid", "_rk_piece", "_rk_ahead", "_rk_off"
+    df = materialize(df)
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias(n_col))
     order = [F.col(g).asc_nulls_first() for g in by] + [_order(value, nulls_first)]
     ranged = materialize(counts.repartitionByRange(*order)

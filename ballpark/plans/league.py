@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ballpark.functions import metrics as M
 from ballpark.functions import teams as T
+from ballpark.operators.joins import bounded
 from ballpark.plans import facts as FX
 
 MODERN_ERA = 1900  # league values cover seasons after this year
@@ -69,43 +70,62 @@ def runs_per_win(game_logs: DataFrame) -> DataFrame:
         "season", M.runs_per_win(F.col("_runs"), F.col("_outs")).alias("rpw"))
 
 
-def steal_rate(counts: DataFrame, sb_totals: DataFrame, cs_totals: DataFrame,
-               woba: DataFrame) -> DataFrame:
-    """lgwsb per season of ``counts``: (sb runsb + cs runcs) / chances."""
-    consts = woba.select("season", "runsb", "runcs")
-    joined = (counts.select("season", "_chances")
-              .join(F.broadcast(sb_totals), "season", "left")
-              .join(F.broadcast(cs_totals), "season", "left")
-              .join(F.broadcast(consts), "season", "left"))
-    return joined.select("season", M.league_wsb(F.col("sb"), F.col("runsb"), F.col("cs"),
-                                                F.col("runcs"), F.col("_chances")).alias("lgwsb"))
+def scoring(game_logs: DataFrame) -> DataFrame:
+    """Runs per out and runs per win per year after 1900, from one aggregation
+    of the game logs."""
+    runs, outs = F.col("_runs"), F.col("_outs")
+    return modern(_scoring(game_logs.where(F.year("game_date") > MODERN_ERA))).select(
+        "season", M.runs_per_out(runs, outs).alias("lgrpo"),
+        M.runs_per_win(runs, outs).alias("rpw"))
+
+
+def season_sums(facts: DataFrame) -> DataFrame:
+    """Per season > 1900, from per-player facts in one aggregation: double
+    plays and chances, plate appearances, the singles + walks + hit-by-pitch
+    count that the steal rate divides by, and the league's stolen bases and
+    caught stealing (NULL for a season without any such code)."""
+    return modern(facts).groupBy("season").agg(
+        F.sum("gdp").cast("double").alias("lggdp"),
+        F.sum("gdpo").cast("double").alias("lggdpo"),
+        F.coalesce(F.sum("pa"), F.lit(0)).cast("bigint").alias("lgpa"),
+        (F.sum("h_1b") + F.sum("bb") + F.sum("hbp")).cast("bigint").alias("_chances"),
+        F.when(F.sum("sb_rows") > 0, F.sum("sb").cast("double")).alias("_sb"),
+        F.when(F.sum("cs_rows") > 0, F.sum("cs").cast("double")).alias("_cs"))
+
+
+def _steal_rate(sb="_sb", cs="_cs") -> F.Column:
+    c = F.col
+    return M.league_wsb(c(sb), c("runsb"), c(cs), c("runcs"), c("_chances"))
 
 
 def league_wsb(plays: DataFrame, woba: DataFrame) -> DataFrame:
-    counts = league_counts(FX.play_indicators(plays))
-    running = FX.player_facts(plays, batting=False)
-    return steal_rate(counts, FX.steal_season_totals(running, "sb"),
-                      FX.steal_season_totals(running, "cs"), woba)
+    """lgwsb per season > 1900: (sb runsb + cs runcs) / chances."""
+    sums = season_sums(FX.player_facts(plays))
+    consts = bounded(woba.select("season", "runsb", "runcs"))
+    return sums.join(consts, "season", "left").select("season", _steal_rate().alias("lgwsb"))
+
 
+def league_table(sums: DataFrame, games: DataFrame, game_logs: DataFrame,
+                 woba: DataFrame) -> DataFrame:
+    """All league values per season of ``sums`` (see :func:`season_sums`).
 
-def league_table(counts: DataFrame, games: DataFrame, sb_totals: DataFrame,
-                 cs_totals: DataFrame, game_logs: DataFrame, woba: DataFrame) -> DataFrame:
-    """All league values per season > 1900 present in ``counts``."""
-    rate = steal_rate(counts, sb_totals, cs_totals, woba)
+    Besides the sums there are three one-row-per-season inputs (games,
+    scoring, constants), all broadcast.
+    """
     consts = woba.select("season", "woba", "wobascale", "runsb", "runcs")
-    return (counts.select("season", "lggdp", "lggdpo", "lgpa")
-            .join(F.broadcast(runs_per_out(game_logs)), "season", "left")
-            .join(F.broadcast(runs_per_win(game_logs)), "season", "left")
-            .join(F.broadcast(rate), "season", "left")
-            .join(F.broadcast(games), "season", "left")
-            .join(F.broadcast(consts), "season", "left")
-            .select("season", "lggdp", "lggdpo", "lgrpo", "rpw", "lgwsb", "lgg", "lgpa",
-                    "woba", "wobascale", "runsb", "runcs"))
+    j = (sums.join(bounded(scoring(game_logs)), "season", "left")
+         .join(bounded(games), "season", "left")
+         .join(bounded(consts), "season", "left"))
+    return j.select("season", "lggdp", "lggdpo", "lgrpo", "rpw", _steal_rate().alias("lgwsb"),
+                    "lgg", "lgpa", "woba", "wobascale", "runsb", "runcs")
+
+
+def league_of(facts: DataFrame, plays: DataFrame, game_logs: DataFrame,
+              woba: DataFrame) -> DataFrame:
+    """League table from the facts of all plays (and their distinct games)."""
+    return league_table(season_sums(facts), league_games(plays), game_logs, woba)
 
 
 def season_league_constants(plays: DataFrame, game_logs: DataFrame,
                             woba: DataFrame) -> DataFrame:
-    facts = FX.player_facts(plays)
-    return league_table(league_counts(facts), league_games(plays),
-                        FX.steal_season_totals(facts, "sb"), FX.steal_season_totals(facts, "cs"),
-                        game_logs, woba)
+    return league_of(FX.player_facts(plays), plays, game_logs, woba)

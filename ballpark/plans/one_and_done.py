@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ballpark.functions import metrics as M
 from ballpark.functions import teams as T
-from ballpark.operators.joins import broadcast_if_small
 from ballpark.operators.materialize import materialize
 from ballpark.operators.rank import best_in_group, rank_in_group
 from ballpark.plans import facts as FX
@@ -58,8 +57,10 @@ def one_and_done_keys(rosters: DataFrame) -> DataFrame:
 
 
 def _pkeys(keys: DataFrame) -> DataFrame:
-    """Distinct keys, broadcast when they fit (checked by a row count)."""
-    return broadcast_if_small(keys.select("pkey").distinct())
+    """Distinct keys.  Their number grows with the rosters, so the join is a
+    plain one: adaptive execution broadcasts the keys when their measured
+    size is small, and shuffles both sides otherwise."""
+    return keys.select("pkey").distinct()
 
 
 def one_and_done_plays(plays: DataFrame, keys: DataFrame) -> DataFrame:
@@ -126,9 +127,9 @@ class OneAndDone:
 
     def __init__(self, plays: DataFrame, rosters: DataFrame,
                  batting: bool = True, running: bool = True):
-        # Keys and matched facts are stored once; totals, steals and the
-        # runs-created join all read them.
-        self.keys = materialize(one_and_done_keys(rosters))
+        # The matched facts are stored once; totals, steals and the
+        # runs-created join all read them instead of re-scanning plays.
+        self.keys = one_and_done_keys(rosters)
         self.matched = materialize(matching_facts(
             FX.player_facts(plays, batting=batting, running=running), self.keys))
 

@@ -55,14 +55,6 @@ def _steal_value(kind: str) -> F.Column:
     return F.when(F.col(f"{kind}_rows") > 0, F.col(kind).cast("double"))
 
 
-def league_of(facts: DataFrame, plays: DataFrame, game_logs: DataFrame,
-              woba: DataFrame) -> DataFrame:
-    """League table (one row per season > 1900) from facts of all plays."""
-    return LG.league_table(LG.league_counts(facts), LG.league_games(plays),
-                           FX.steal_season_totals(facts, "sb"),
-                           FX.steal_season_totals(facts, "cs"), game_logs, woba)
-
-
 def _with_league(groups: DataFrame, league: DataFrame, cols) -> DataFrame:
     return LG.modern(groups).join(F.broadcast(league.select("season", *cols)), "season", "left")
 
@@ -248,10 +240,10 @@ class ValueModel:
             plays = plays.where(T.season_of(F.col("gameid")) == F.lit(season))
             game_logs = game_logs.where(F.year("game_date") == F.lit(season))
         self.plays, self.game_logs, self.woba = plays, game_logs, woba
-        # Stored once: every metric reads these instead of re-scanning plays.
+        # Stored once: every metric reads the facts instead of re-scanning plays.
         self.facts = materialize(FX.player_facts(plays, by_franchise=True))
         self.groups = batting_rows(self.facts)
-        self.league = materialize(league_of(self.facts, plays, game_logs, woba))
+        self.league = LG.league_of(self.facts, plays, game_logs, woba)
         self.values = group_values(self.groups, self.league, woba)
 
     def wraa(self) -> DataFrame:
@@ -280,9 +272,8 @@ class ValueModel:
 
     def season_war(self, rosters, defense, team_franchise) -> DataFrame:
         """WAR with the diagnostic base-running rows and strict positional runs."""
-        values = materialize(self.values)
-        bsr = baserunning_rows(wgdp_rows(values), self.wsb_by_flags())
-        return war_rows(values, bsr,
+        bsr = baserunning_rows(wgdp_rows(self.values), self.wsb_by_flags())
+        return war_rows(self.values, bsr,
                         self.positional(rosters, defense, team_franchise, fallback=False),
                         zero_rpos=False)
 
@@ -300,20 +291,20 @@ class OneAndDoneValue:
                  team_franchise: DataFrame, game_logs: DataFrame, woba: DataFrame):
         from ballpark.plans.one_and_done import matching_facts, one_and_done_keys
 
-        # Stored once: the plays are scanned for the facts (and for the
-        # distinct games of the league table) and never again; the keys serve
-        # the match, the size check and the names.
-        self.keys = materialize(one_and_done_keys(rosters))
+        # The facts are stored once: the plays are scanned for them (and for
+        # the distinct games of the league table) and never again.  The keys
+        # come from a small aggregation of rosters that the plan reuses.
+        self.keys = one_and_done_keys(rosters)
         facts = materialize(FX.player_facts(plays))
         by_franchise = FX.to_franchise(facts)
-        self.league = league_of(facts, plays, game_logs, woba)
+        self.league = LG.league_of(facts, plays, game_logs, woba)
         groups = LG.modern(batting_rows(matching_facts(facts, self.keys)))
         self.groups = attach_steals(groups, by_franchise)
         self.rosters, self.defense, self.team_franchise = rosters, defense, team_franchise
         self.woba = woba
 
     def war(self) -> DataFrame:
-        values = materialize(group_values(self.groups, self.league, self.woba))
+        values = group_values(self.groups, self.league, self.woba)
         bsr = baserunning_rows(wgdp_rows(values), wsb_rows(values))
         rpos = positional_rows(self.groups, self.rosters,
                                defense_franchise(self.defense, self.team_franchise), True)

@@ -7,8 +7,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from ballpark.session import build_session  # noqa: E402
-
 TABLES = ("plays", "rosters", "teams", "game_logs", "defense", "woba_constants",
           "team_franchise", "sim_schedules", "sim_results", "sim_standings", "sim_rank_changes")
 
@@ -19,6 +17,8 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from ballpark.session import build_session
+
     ckpt = tempfile.mkdtemp(prefix="ballpark-test-ckpt-")
     session = build_session("local[8]", app_name="ballpark-tests", shuffle_partitions=8,
                             extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "8g"})
@@ -33,5 +33,5 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "testdata", "odd") \
-        if not os.path.isdir(os.path.join(data_dir(), "odd")) else os.path.join(data_dir(), "odd")
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")
