@@ -7,14 +7,13 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballpark.functions import teams as T
 from ballpark.operators.joins import bounded
 from ballpark.operators.rank import best_in_group, rank_in_group
 from ballpark.plans import codes, facts, league, matchups, one_and_done, value
-from ballpark.sources.tables import Tables
+from ballpark.sources.tables import Tables, plays_of_season
 
 DEFAULT_SEASON = 1992
 DEFAULT_SINCE = "2024-02-01"
@@ -260,7 +259,7 @@ def season_war(spark, folder, season: int = DEFAULT_SEASON) -> DataFrame:
 
 def busiest_batter(plays: DataFrame, season: int) -> DataFrame:
     """One-row frame: the batter with the most plays of ``season`` (ties by id)."""
-    per = (plays.where(T.season_of(F.col("gameid")) == season)
+    per = (plays_of_season(plays, season)
            .groupBy("batterid").agg(F.count(F.lit(1)).alias("_n")))
     return per.orderBy(F.col("_n").desc(), F.col("batterid")).limit(1).select("batterid")
 
@@ -317,4 +316,4 @@ def best_war_by_franchise(spark, folder) -> DataFrame:
 
 
 __all__ = [name for name in dir() if not name.startswith("_")
-           and name not in ("DataFrame", "SparkSession", "Window", "F", "T")]
+           and name not in ("DataFrame", "SparkSession", "F")]

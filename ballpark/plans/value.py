@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.functions import metrics as M
-from ballpark.functions import teams as T
 from ballpark.operators.materialize import materialize
 from ballpark.plans import facts as FX
 from ballpark.plans import league as LG
+from ballpark.sources.tables import plays_of_season
 
 STEAL_COLS = ("sb", "sb_rows", "cs", "cs_rows")
 
@@ -237,7 +237,7 @@ class ValueModel:
     def __init__(self, plays: DataFrame, game_logs: DataFrame, woba: DataFrame,
                  season: int | None = None):
         if season is not None:
-            plays = plays.where(T.season_of(F.col("gameid")) == F.lit(season))
+            plays = plays_of_season(plays, season)
             game_logs = game_logs.where(F.year("game_date") == F.lit(season))
         self.plays, self.game_logs, self.woba = plays, game_logs, woba
         # Stored once: every metric reads the facts instead of re-scanning plays.

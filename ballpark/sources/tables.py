@@ -5,6 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ballpark.functions.teams import season_of
 
 TABLES = (
     "plays", "rosters", "teams", "game_logs", "defense", "woba_constants", "team_franchise",
@@ -32,3 +35,16 @@ class Tables:
         if name in TABLES:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def plays_of_season(plays: DataFrame, season: int) -> DataFrame:
+    """Plays of one season (game-id characters 4-7).
+
+    A plays table written by the loader is partitioned by ``season``; when
+    the column is there it is tested as well, so the scan reads only that
+    season's files (partition pruning) instead of the whole table.
+    """
+    cond = season_of(F.col("gameid")) == F.lit(season)
+    if "season" in plays.columns:
+        cond = (F.col("season") == F.lit(season)) & cond
+    return plays.where(cond)

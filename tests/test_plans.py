@@ -43,3 +43,19 @@ def test_matchup_scan_reads_only_its_columns(spark, sf001):
 def test_regular_season_filter_is_a_broadcast_semi_join(spark, sf001):
     plan = _plan(jobs.unique_matchups(spark, sf001))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_one_season_reads_only_its_partition(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from ballpark.sources.tables import plays_of_season
+    from tests.micro import plays
+
+    table = str(tmp_path / "plays")
+    df = plays(spark, [{"gameid": "NYA199204100"}, {"gameid": "BOS199305010"}])
+    df.withColumn("season", F.substring("gameid", 4, 4).cast("int")) \
+        .write.partitionBy("season").parquet(table)
+    one = plays_of_season(spark.read.parquet(table), 1992)
+    assert [r.gameid for r in one.collect()] == ["NYA199204100"]
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*season", plan), plan
