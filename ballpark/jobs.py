@@ -251,10 +251,22 @@ def positional_runs_strict(spark, folder) -> DataFrame:
                                             fallback=False)
 
 
+BATTER_WAR_COLUMNS = ("batterid", "season", "team", "wraa", "bsr", "rpos", "rlr", "rpw", "war")
+
+
 def season_war(spark, folder, season: int = DEFAULT_SEASON) -> DataFrame:
+    """WAR of every batter, franchise and season of one season."""
+    t = _t(spark, folder)
+    w = _model(spark, folder, season=season).batter_war(t.rosters, t.defense, t.team_franchise)
+    return w.select(*BATTER_WAR_COLUMNS)
+
+
+def war_all_seasons(spark, folder) -> DataFrame:
+    """WAR of every batter, franchise and season after 1900: the one-season
+    computation over all seasons at once (league values stay per season)."""
     t = _t(spark, folder)
-    w = _model(spark, folder, season=season).season_war(t.rosters, t.defense, t.team_franchise)
-    return w.select("batterid", "season", "team", "wraa", "bsr", "rpos", "rlr", "rpw", "war")
+    w = _model(spark, folder).batter_war(t.rosters, t.defense, t.team_franchise)
+    return w.select(*BATTER_WAR_COLUMNS)
 
 
 def busiest_batter(plays: DataFrame, season: int) -> DataFrame:

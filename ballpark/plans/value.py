@@ -270,8 +270,10 @@ class ValueModel:
         return positional_rows(self.groups, rosters, defense_franchise(defense, team_franchise),
                                fallback)
 
-    def season_war(self, rosters, defense, team_franchise) -> DataFrame:
-        """WAR with the diagnostic base-running rows and strict positional runs."""
+    def batter_war(self, rosters, defense, team_franchise) -> DataFrame:
+        """WAR of every batting group (of the model's season, or of all
+        seasons after 1900), with the diagnostic base-running rows and the
+        positional runs without innings fallback."""
         bsr = baserunning_rows(wgdp_rows(self.values), self.wsb_by_flags())
         return war_rows(self.values, bsr,
                         self.positional(rosters, defense, team_franchise, fallback=False),

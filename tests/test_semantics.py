@@ -150,3 +150,18 @@ def test_position_weights_are_case_sensitive(spark, woba, logs):
     assert rpos["bbbbb002"] == pytest.approx(900 * -9.5 / 1350)
     assert rpos["ccccc003"] == pytest.approx(90 * -7 / 1350)
     assert strict["ccccc003"] is None
+
+
+def test_all_season_war_restricted_to_a_season_is_that_season(spark):
+    import os
+
+    from ballpark import jobs
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    cols = jobs.BATTER_WAR_COLUMNS
+    for season in (1992, 2020):
+        every = jobs.war_all_seasons(spark, folder).where(F.col("season") == season)
+        one = jobs.season_war(spark, folder, season=season)
+        assert one.count() > 0
+        assert every.select(*cols).exceptAll(one.select(*cols)).count() == 0
+        assert one.select(*cols).exceptAll(every.select(*cols)).count() == 0
