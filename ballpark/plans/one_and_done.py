@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from ballpark.functions import metrics as M
 from ballpark.functions import teams as T
-from ballpark.operators.materialize import materialize
 from ballpark.operators.rank import best_in_group, rank_in_group
 from ballpark.plans import facts as FX
 
@@ -80,31 +79,41 @@ def matching_facts(facts: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 RC_TOTALS = ("ab", "h", "tb", "bb", "ibb", "hbp", "gdp", "sh", "sf")
+ZERO_FILLED = ("ab", "h", "tb", "bb", "ibb", "hbp", "gdp", "sb", "cs")
 
 
-def batter_season_totals(matched: DataFrame) -> DataFrame:
-    """Season batting totals (team not a key) of matching fact rows."""
-    return (matched.where(F.col("n_bat") > 0)
-            .groupBy(F.col("pid").alias("batterid"), "season")
-            .agg(*[F.sum(n).cast("bigint").alias(n) for n in RC_TOTALS]))
+def season_totals(matched: DataFrame) -> DataFrame:
+    """Batting totals, steals and caught stealing of matching fact rows per
+    (player, season) in one aggregation (the team is not a key).
 
+    ``n_bat`` counts the batted plays, so a player season with only steal
+    credits has ``n_bat = 0`` and NULL batting totals.
+    """
+    aggs = []
+    if "n_bat" in matched.columns:
+        aggs.append(F.sum("n_bat").alias("n_bat"))
+        aggs += [F.sum(n).cast("bigint").alias(n) for n in RC_TOTALS]
+    aggs += [F.sum(k).cast("bigint").alias(k) for k in ("sb", "cs") if k in matched.columns]
+    return matched.groupBy(F.col("pid").alias("batterid"), "season").agg(*aggs)
+
+
+def batter_season_totals(totals: DataFrame) -> DataFrame:
+    """Season batting totals of player seasons with batted plays."""
+    return totals.where(F.col("n_bat") > 0).select("batterid", "season", *RC_TOTALS)
 
-def season_steals(matched: DataFrame, kind: str) -> DataFrame:
-    """(runnerid, season, sb|cs) over matching credits."""
-    return (matched.where(F.col(kind) > 0)
-            .groupBy(F.col("pid").alias("runnerid"), "season")
-            .agg(F.sum(kind).cast("bigint").alias(kind)))
 
+def season_steals(totals: DataFrame, kind: str) -> DataFrame:
+    """(runnerid, season, sb|cs) of player seasons with any such credit."""
+    return totals.where(F.col(kind) > 0).select(F.col("batterid").alias("runnerid"), "season",
+                                                kind)
 
-def zero_fill(totals: DataFrame, steals: DataFrame, caught: DataFrame) -> DataFrame:
+
+def zero_fill(totals: DataFrame) -> DataFrame:
     """Batting totals with steals and caught stealing, missing counts as 0."""
-    sb = steals.withColumnRenamed("runnerid", "batterid")
-    cs = caught.withColumnRenamed("runnerid", "batterid")
-    j = totals.join(sb, ["batterid", "season"], "left").join(cs, ["batterid", "season"], "left")
     zero = F.lit(0).cast("bigint")
-    return j.select("batterid", "season", "sh", "sf",
-                    *[F.coalesce(F.col(n), zero).alias(n)
-                      for n in ("ab", "h", "tb", "bb", "ibb", "hbp", "gdp", "sb", "cs")])
+    return totals.where(F.col("n_bat") > 0).select(
+        "batterid", "season", "sh", "sf",
+        *[F.coalesce(F.col(n), zero).alias(n) for n in ZERO_FILLED])
 
 
 def runs_created_from(filled: DataFrame, keys: DataFrame) -> DataFrame:
@@ -123,27 +132,32 @@ def runs_created_from(filled: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 class OneAndDone:
-    """The one-and-done pipeline over one scan of plays."""
+    """The one-and-done pipeline over one scan of plays.
+
+    Plays are aggregated to (player, season, raw code), matched against the
+    keys, and summed per (player, season) once: batting totals, steals,
+    caught stealing and their zero-filled combination are all projections of
+    that one result, so the plan has a single consumer of the scan.
+    """
 
     def __init__(self, plays: DataFrame, rosters: DataFrame,
                  batting: bool = True, running: bool = True):
-        # The matched facts are stored once; totals, steals and the
-        # runs-created join all read them instead of re-scanning plays.
         self.keys = one_and_done_keys(rosters)
-        self.matched = materialize(matching_facts(
-            FX.player_facts(plays, batting=batting, running=running), self.keys))
+        matched = matching_facts(FX.player_facts(plays, batting=batting, running=running),
+                                 self.keys)
+        self.totals = season_totals(matched)
 
     def batter_totals(self) -> DataFrame:
-        return batter_season_totals(self.matched)
+        return batter_season_totals(self.totals)
 
     def steals(self) -> DataFrame:
-        return season_steals(self.matched, "sb")
+        return season_steals(self.totals, "sb")
 
     def caught(self) -> DataFrame:
-        return season_steals(self.matched, "cs")
+        return season_steals(self.totals, "cs")
 
     def zero_fill(self) -> DataFrame:
-        return zero_fill(self.batter_totals(), self.steals(), self.caught())
+        return zero_fill(self.totals)
 
     def runs_created(self) -> DataFrame:
         return runs_created_from(self.zero_fill(), self.keys)

@@ -82,3 +82,18 @@ GAME_LOGS = _struct([
     ("day_night", S), ("completion_info", S), ("park_id", S), ("attendance", I),
     ("duration_minutes", I),
 ])
+
+# Linear weights and league constants per season.
+WOBA_CONSTANTS = _struct([
+    ("season", I), ("woba", D), ("wobascale", D), ("wbb", D), ("whbp", D), ("w1b", D),
+    ("w2b", D), ("w3b", D), ("whr", D), ("runsb", D), ("runcs", D), ("r_pa", D), ("r_w", D),
+    ("cfip", D),
+])
+
+TEAM_FRANCHISE = _struct([("team", S), ("franchise", S)])
+
+# Simulation files as received (text, with the file name they came from).
+SIM_SCHEDULES_RAW = _struct([("source_file", S), ("gamedate", S), ("hometeam", S),
+                             ("awayteam", S)])
+SIM_RESULTS_RAW = _struct([("source_file", S)] + [(name, S) for name, _ in RESULT_FIELDS]
+                          + [("home_strength", S), ("away_strength", S)])

@@ -1,4 +1,9 @@
-"""Reading the stored tables of a folder (one Parquet dataset per table)."""
+"""Reading the stored tables of a folder (one Parquet dataset per table).
+
+Tables are read with their declared schemas, so no job is spent inferring a
+schema from file footers and a file whose types differ fails the read
+instead of changing the plans' types.
+"""
 
 from __future__ import annotations
 
@@ -7,12 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballpark import schemas as S
 from ballpark.functions.teams import season_of
 
-TABLES = (
-    "plays", "rosters", "teams", "game_logs", "defense", "woba_constants", "team_franchise",
-    "sim_schedules", "sim_results", "sim_standings", "sim_rank_changes",
-)
+TABLE_SCHEMAS = {
+    "plays": S.PLAYS, "rosters": S.ROSTERS, "teams": S.TEAMS, "game_logs": S.GAME_LOGS,
+    "defense": S.DEFENSE, "woba_constants": S.WOBA_CONSTANTS,
+    "team_franchise": S.TEAM_FRANCHISE, "sim_schedules": S.SIM_SCHEDULES_RAW,
+    "sim_results": S.SIM_RESULTS_RAW, "sim_standings": S.STANDINGS,
+    "sim_rank_changes": S.RANK_CHANGES,
+}
+TABLES = tuple(TABLE_SCHEMAS)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,8 +30,12 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazy scan of one table; filters and projections reach the Parquet reader."""
-    return spark.read.parquet(table_path(folder, name))
+    """Lazy scan of one table; filters and projections reach the Parquet reader.
+
+    Partition columns of a partitioned table (``season`` of a loaded plays
+    table) are discovered from the folder names and added to the schema.
+    """
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 @dataclass

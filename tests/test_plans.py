@@ -7,6 +7,7 @@ import pytest
 
 from ballpark import jobs
 from ballpark.plans.reference_sql import QUERIES
+from ballpark.sources.tables import TABLE_SCHEMAS, TABLES, table_path
 
 JOBS = {name: getattr(jobs, name) for name in QUERIES if hasattr(jobs, name)}
 JOBS["one_and_done"] = jobs.one_and_done_set
@@ -59,3 +60,10 @@ def test_one_season_reads_only_its_partition(spark, tmp_path):
     assert [r.gameid for r in one.collect()] == ["NYA199204100"]
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[[^\]]*season", plan), plan
+
+
+@pytest.mark.parametrize("name", sorted(TABLES))
+def test_declared_schemas_match_the_stored_tables(spark, sf001, name):
+    stored = spark.read.parquet(table_path(sf001, name)).schema
+    assert [(f.name, f.dataType) for f in stored] == \
+        [(f.name, f.dataType) for f in TABLE_SCHEMAS[name]]
