@@ -48,11 +48,13 @@ def rank_in_group(df: DataFrame, by: list[str], value: str, out: str,
 
     The input is stored once (it is read by step 1 and by step 5), and so
     are the range-partitioned counts, so steps 3 and 4 see the same partition
-    ids.  Without a shared checkpoint folder the plain window is used instead.
+    ids.  Both go to the shared checkpoint folder, which must be configured
+    (``spark.checkpoint.dir``); there is deliberately no fallback to a window
+    over whole groups.
     """
     if not can_materialize(df):
-        w = Window.partitionBy(*by).orderBy(_order(value, nulls_first))
-        return df.withColumn(out, F.rank().over(w))
+        raise RuntimeError("rank_in_group stores intermediate results: set "
+                           "spark.checkpoint.dir to a folder shared by all executors")
     n_col, pid, piece, ahead, offset = "_rk_n", "_rk_pid", "_rk_piece", "_rk_ahead", "_rk_off"
     df = materialize(df)
     counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias(n_col))
