@@ -15,38 +15,39 @@ WALK, INTENTIONAL_WALK, HIT_BY_PITCH = 14, 15, 16
 DESIGNATED_HITTER_POS = 10
 
 
-def _flag(cond: Column) -> Column:
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+def _flag(cond: str) -> str:
+    return f"CASE WHEN {cond} THEN 1 ELSE 0 END"
 
 
-def on_first(c=F.col) -> Column:
-    runner = c("runnerid1st")
-    return runner.isNotNull() & (runner != "")
+HITS = f"{SINGLE}, {DOUBLE}, {TRIPLE}, {HOME_RUN}"
+ON_FIRST = "runnerid1st IS NOT NULL AND runnerid1st != ''"
 
+# Indicator name -> SQL expression over the play columns, in the order of the
+# output tables.  Written as SQL text so that each indicator is one
+# expression handed to Spark at once.
+INDICATOR_SQL = {
+    "ab": _flag("abflag = 'T'"),
+    "pa": _flag("battereventflag = 'T'"),
+    "padh": _flag(f"battereventflag = 'T' AND batterpos = {DESIGNATED_HITTER_POS}"),
+    "tb": f"CASE WHEN eventtype IN ({HITS}) THEN hitvalue ELSE 0 END",
+    "h_1b": _flag(f"eventtype = {SINGLE}"),
+    "h_2b": _flag(f"eventtype = {DOUBLE}"),
+    "h_3b": _flag(f"eventtype = {TRIPLE}"),
+    "h_hr": _flag(f"eventtype = {HOME_RUN}"),
+    "bb": _flag(f"eventtype = {WALK}"),
+    "ibb": _flag(f"eventtype = {INTENTIONAL_WALK}"),
+    "hbp": _flag(f"eventtype = {HIT_BY_PITCH}"),
+    "gdp": _flag("contains(eventcode, 'GDP')"),
+    "gdpo": _flag(f"outs < 2 AND {ON_FIRST} AND abflag = 'T'"),
+    "sh": _flag("shflag = 'T'"),
+    "sf": _flag("sfflag = 'T'"),
+    "h": _flag("hitvalue != 0"),
+}
 
-def indicator_columns(c=F.col) -> dict[str, Column]:
+
+def indicator_columns() -> dict[str, Column]:
     """Indicator name -> column expression, in the order of the output tables."""
-    et = c("eventtype")
-    ab = c("abflag") == "T"
-    pa = c("battereventflag") == "T"
-    return {
-        "ab": _flag(ab),
-        "pa": _flag(pa),
-        "padh": _flag(pa & (c("batterpos") == DESIGNATED_HITTER_POS)),
-        "tb": F.when(et.isin(SINGLE, DOUBLE, TRIPLE, HOME_RUN), c("hitvalue")).otherwise(F.lit(0)),
-        "h_1b": _flag(et == SINGLE),
-        "h_2b": _flag(et == DOUBLE),
-        "h_3b": _flag(et == TRIPLE),
-        "h_hr": _flag(et == HOME_RUN),
-        "bb": _flag(et == WALK),
-        "ibb": _flag(et == INTENTIONAL_WALK),
-        "hbp": _flag(et == HIT_BY_PITCH),
-        "gdp": _flag(c("eventcode").contains("GDP")),
-        "gdpo": _flag((c("outs") < 2) & on_first(c) & ab),
-        "sh": _flag(c("shflag") == "T"),
-        "sf": _flag(c("sfflag") == "T"),
-        "h": _flag(c("hitvalue") != 0),
-    }
+    return {name: F.expr(sql) for name, sql in INDICATOR_SQL.items()}
 
 
 INDICATORS = ("ab", "pa", "padh", "tb", "h_1b", "h_2b", "h_3b", "h_hr", "bb", "ibb", "hbp",
@@ -57,6 +58,9 @@ STOLEN_BASE_CODES = (("SB2", "runnerid1st"), ("SB3", "runnerid2nd"), ("SBH", "ru
 CAUGHT_STEALING_CODES = (("CS2", "runnerid1st"), ("CS3", "runnerid2nd"), ("CSH", "runnerid3rd"))
 
 
+RUNNING_PLAY_SQL = "(contains(eventcode, 'SB') OR contains(eventcode, 'CS'))"
+
+
 def is_running_play(eventcode: Column) -> Column:
     """Event code records a stolen base or a caught stealing somewhere."""
     return eventcode.contains("SB") | eventcode.contains("CS")

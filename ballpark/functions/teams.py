@@ -45,6 +45,15 @@ def canonicalize(code: Column, rules=FRANCHISE_RULES) -> Column:
     return code if expr is None else expr.otherwise(code)
 
 
+def rules_sql(code: str, rules=FRANCHISE_RULES) -> str:
+    """The rule set as one SQL ``CASE`` over the column named ``code``."""
+    whens = " ".join(
+        "WHEN {c} IN ({s}) THEN '{t}'".format(c=code, t=target,
+                                             s=", ".join(f"'{x}'" for x in sources))
+        for target, sources in rules)
+    return f"CASE {whens} ELSE {code} END"
+
+
 def franchise(code: Column) -> Column:
     return canonicalize(code, FRANCHISE_RULES)
 
@@ -58,6 +67,10 @@ def home_code(gameid: Column) -> Column:
     return F.substring(gameid, 1, 3)
 
 
+# Raw code of the side at bat, as SQL over the play columns.
+BATTING_CODE_SQL = "CASE WHEN battingteam = 0 THEN visitingteam ELSE substring(gameid, 1, 3) END"
+
+
 def batting_code(battingteam: Column, visitingteam: Column, gameid: Column) -> Column:
     """Raw code of the side at bat: visitors when ``battingteam = 0``, else home."""
     return F.when(battingteam == 0, visitingteam).otherwise(home_code(gameid))

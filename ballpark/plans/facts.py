@@ -27,48 +27,47 @@ FACT_COLUMNS = ("gameid", "visitingteam", "battingteam", "batterid", "runnerid1s
 TOTALS = IND.INDICATORS  # ab, pa, padh, tb, h_1b ... h
 
 
-def _code() -> F.Column:
-    return T.batting_code(F.col("battingteam"), F.col("visitingteam"), F.col("gameid"))
+def _with_code(plays: DataFrame) -> DataFrame:
+    """Plays with ``_code``, the raw code of the side at bat."""
+    return plays.withColumn("_code", F.expr(T.BATTING_CODE_SQL))
 
 
 def play_indicators(plays: DataFrame) -> DataFrame:
     """One row per play: ids, season, franchise of the batting side, indicators."""
-    ind = IND.indicator_columns()
-    return plays.select(
+    return _with_code(plays).select(
         "gameid", "batterid",
         T.season_of(F.col("gameid")).alias("season"),
-        T.franchise(_code()).alias("team"),
-        *[c.alias(name) for name, c in ind.items()],
+        F.expr(T.rules_sql("_code")).alias("team"),
+        *[c.alias(name) for name, c in IND.indicator_columns().items()],
     )
 
 
 def running_events(plays: DataFrame) -> DataFrame:
     """Plays whose event code records a stolen base or caught stealing."""
-    return plays.where(IND.is_running_play(F.col("eventcode"))).select(
+    return _with_code(plays.where(F.expr(IND.RUNNING_PLAY_SQL))).select(
         "gameid",
         T.season_of(F.col("gameid")).alias("season"),
-        T.franchise(_code()).alias("team"),
+        F.expr(T.rules_sql("_code")).alias("team"),
         "runnerid1st", "runnerid2nd", "runnerid3rd", "eventcode", "eventtype",
     )
 
 
-def _credit(code: str, runner: str, kind: int):
-    return F.when(F.col("eventcode").contains(code),
-                  F.struct(F.col(runner).alias("pid"), F.lit(kind).alias("kind")))
-
-
-def _participants(batting: bool, running: bool) -> F.Column:
-    """Array of (player, kind) rows of a play: the batter and each credited runner."""
-    bat = F.struct(F.col("batterid").alias("pid"), F.lit(KIND_BAT).alias("kind"))
-    credits = ([_credit(c, r, KIND_SB) for c, r in IND.STOLEN_BASE_CODES]
-               + [_credit(c, r, KIND_CS) for c, r in IND.CAUGHT_STEALING_CODES])
+def _participants(batting: bool, running: bool) -> str:
+    """SQL array of (pid, kind) structs of a play: the batter and each
+    credited runner (NULL where the play's code does not credit that base)."""
+    bat = f"named_struct('pid', batterid, 'kind', {KIND_BAT})"
+    credits = [f"CASE WHEN contains(eventcode, '{code}') "
+               f"THEN named_struct('pid', {runner}, 'kind', {kind}) END"
+               for kind, codes in ((KIND_SB, IND.STOLEN_BASE_CODES),
+                                   (KIND_CS, IND.CAUGHT_STEALING_CODES))
+               for code, runner in codes]
     if batting and running:
         # Most plays record no steal: give them a one-element array.
-        return F.when(IND.is_running_play(F.col("eventcode")), F.array(bat, *credits)) \
-            .otherwise(F.array(bat))
+        return (f"CASE WHEN {IND.RUNNING_PLAY_SQL} THEN array({bat}, {', '.join(credits)}) "
+                f"ELSE array({bat}) END")
     if batting:
-        return F.array(bat)
-    return F.array(*credits)
+        return f"array({bat})"
+    return f"array({', '.join(credits)})"
 
 
 def player_facts(plays: DataFrame, batting: bool = True, running: bool = True,
@@ -83,28 +82,28 @@ def player_facts(plays: DataFrame, batting: bool = True, running: bool = True,
     """
     src = plays.select(*FACT_COLUMNS)
     if not batting:
-        src = src.where(IND.is_running_play(F.col("eventcode")))
-    code = T.franchise(_code()) if by_franchise else _code()
-    ind = IND.indicator_columns()
-    rows = src.select(
+        src = src.where(F.expr(IND.RUNNING_PLAY_SQL))
+    code = T.rules_sql("_code") if by_franchise else "_code"
+    indicators = IND.indicator_columns() if batting else {}
+    rows = _with_code(src).select(
         T.season_of(F.col("gameid")).alias("season"),
-        code.alias("code"),
-        *[c.alias(name) for name, c in ind.items()] if batting else [],
-        F.explode(_participants(batting, running)).alias("_p"),
+        F.expr(code).alias("code"),
+        *[c.alias(name) for name, c in indicators.items()],
+        F.explode(F.expr(_participants(batting, running))).alias("_p"),
     ).where(F.col("_p").isNotNull())
-    kind, pid = F.col("_p.kind"), F.col("_p.pid")
     aggs = []
     if batting:
-        aggs.append(F.count(F.when(kind == KIND_BAT, 1)).alias("n_bat"))
-        aggs += [F.sum(F.when(kind == KIND_BAT, F.col(n))).alias(n) for n in TOTALS]
+        bat = f"_p.kind = {KIND_BAT}"
+        aggs.append(F.expr(f"count(CASE WHEN {bat} THEN 1 END)").alias("n_bat"))
+        aggs += [F.expr(f"sum(CASE WHEN {bat} THEN {n} END)").alias(n) for n in TOTALS]
     if running:
-        aggs += [
-            F.count(F.when((kind == KIND_SB) & pid.isNotNull(), 1)).alias("sb"),
-            F.count(F.when(kind == KIND_SB, 1)).alias("sb_rows"),
-            F.count(F.when((kind == KIND_CS) & pid.isNotNull(), 1)).alias("cs"),
-            F.count(F.when(kind == KIND_CS, 1)).alias("cs_rows"),
-        ]
-    return rows.groupBy(pid.alias("pid"), "season", "code").agg(*aggs)
+        for kind, name in ((KIND_SB, "sb"), (KIND_CS, "cs")):
+            aggs += [
+                F.expr(f"count(CASE WHEN _p.kind = {kind} AND _p.pid IS NOT NULL THEN 1 END)")
+                .alias(name),
+                F.expr(f"count(CASE WHEN _p.kind = {kind} THEN 1 END)").alias(f"{name}_rows"),
+            ]
+    return rows.groupBy(F.col("_p.pid").alias("pid"), "season", "code").agg(*aggs)
 
 
 def to_franchise(facts: DataFrame) -> DataFrame:
