@@ -32,12 +32,17 @@ FRANCHISE_RULES = (
 )
 
 
-def canonicalize(code: Column, rules=FRANCHISE_RULES) -> Column:
-    """Map a code column through a rule set (first matching rule wins).
+def canonicalize(code: Column | str, rules=FRANCHISE_RULES) -> Column:
+    """Map a code column (a Column, or a column name) through a rule set
+    (first matching rule wins).
 
     Built as one CASE expression: Catalyst folds it into the scan's
     projection, so no join or lookup table is needed for small rule sets.
+    A column name is mapped through :func:`rules_sql`, one expression handed
+    to Spark at once.
     """
+    if isinstance(code, str):
+        return F.expr(rules_sql(code, rules))
     expr = None
     for target, sources in rules:
         cond = code.isin(*sources)
@@ -54,11 +59,11 @@ def rules_sql(code: str, rules=FRANCHISE_RULES) -> str:
     return f"CASE {whens} ELSE {code} END"
 
 
-def franchise(code: Column) -> Column:
+def franchise(code: Column | str) -> Column:
     return canonicalize(code, FRANCHISE_RULES)
 
 
-def matchup_team(code: Column) -> Column:
+def matchup_team(code: Column | str) -> Column:
     return canonicalize(code, MATCHUP_RULES)
 
 

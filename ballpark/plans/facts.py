@@ -109,7 +109,7 @@ def player_facts(plays: DataFrame, batting: bool = True, running: bool = True,
 def to_franchise(facts: DataFrame) -> DataFrame:
     """Roll facts keyed by raw code up to the franchise of the code."""
     sums = [c for c in facts.columns if c not in ("pid", "season", "code")]
-    return (facts.withColumn("code", T.franchise(F.col("code")))
+    return (facts.withColumn("code", T.franchise("code"))
             .groupBy("pid", "season", "code").agg(*[F.sum(c).alias(c) for c in sums]))
 
 

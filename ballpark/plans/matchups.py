@@ -68,8 +68,8 @@ def unique_matchups(plays: DataFrame, game_logs: DataFrame, located: bool = Fals
     """
     cols = plays.select("gameid", "visitingteam", "batterid", "pitcherid", "battereventflag")
     apps = _appearances(in_regular_season(cols, game_logs))
-    pair = T.team_pair(T.matchup_team(F.col("visitingteam")),
-                       T.matchup_team(F.col("hometeam")), located=located)
+    pair = T.team_pair(T.matchup_team("visitingteam"),
+                       T.matchup_team("hometeam"), located=located)
     return apps.select("playerid", pair.alias("matchup")).distinct()
 
 

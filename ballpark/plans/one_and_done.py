@@ -34,7 +34,7 @@ def one_and_done(rosters: DataFrame) -> DataFrame:
     group holds exactly one row, so its fields are the group's maxima: one
     aggregation with map-side combining, no join back and no window.
     """
-    fr = T.franchise(F.col("team")).alias("_franchise")
+    fr = T.franchise("team").alias("_franchise")
     groups = rosters.groupBy("playerid", fr).agg(
         F.count(F.lit(1)).alias("_n"), F.max("lastname").alias("lastname"),
         F.max("firstname").alias("firstname"), F.max("team").alias("_team"),
