@@ -22,14 +22,16 @@ from ballpark.functions import teams as T
 from ballpark.operators.joins import bounded
 
 
+# Players of a play: the batter when the plate appearance was completed
+# (flag not 'F'), and always the pitcher.
+APPEARING_SQL = ("array("
+                 "CASE WHEN battereventflag != 'F' THEN named_struct('playerid', batterid) END, "
+                 "named_struct('playerid', pitcherid))")
+
+
 def _appearances(plays: DataFrame) -> DataFrame:
-    """One row per (play, player): the batter when the plate appearance was
-    completed (flag not 'F'), and always the pitcher."""
-    batter = F.when(F.col("battereventflag") != "F",
-                    F.struct(F.col("batterid").alias("playerid")))
-    pitcher = F.struct(F.col("pitcherid").alias("playerid"))
-    rows = plays.select("gameid", "visitingteam",
-                        F.explode(F.array(batter, pitcher)).alias("_who"))
+    """One row per (play, player) of the plays' batters and pitchers."""
+    rows = plays.select("gameid", "visitingteam", F.explode(F.expr(APPEARING_SQL)).alias("_who"))
     return rows.where(F.col("_who").isNotNull()).select(
         F.col("_who.playerid").alias("playerid"), "visitingteam",
         T.home_code(F.col("gameid")).alias("hometeam"), "gameid")
