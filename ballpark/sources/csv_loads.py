@@ -97,7 +97,8 @@ def parse_rosters(raw: DataFrame) -> DataFrame:
 
 
 def read_rosters(spark: SparkSession, folder: str, glob: str = "*.ROS") -> DataFrame:
-    return parse_rosters(_csv(spark, S.ROSTERS_FILE, False, glob).csv(folder).select("*", "_metadata"))
+    raw = _csv(spark, S.ROSTERS_FILE, False, glob).csv(folder).select("*", "_metadata")
+    return parse_rosters(raw)
 
 
 def parse_teams(raw: DataFrame) -> DataFrame:
