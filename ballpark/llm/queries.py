@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballpark.llm.contamination import benchmark_overlap
 from ballpark.llm.disclosure import PATTERNS, find_personal_data
+from ballpark.llm.near_duplicates import near_duplicate_groups
 from ballpark.llm.quality_rules import score_quality
 
 
@@ -32,3 +34,18 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("personal_data", lambda s: s.order < len(PATTERNS))
     return found.select("doc_id", *map(count, PATTERNS), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("personal_data")).alias("spans"))
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, compared on runs of four words."""
+    groups = near_duplicate_groups(read_documents(spark, folder), shingle_words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in passages of the benchmark, and of which items."""
+    items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    found = benchmark_overlap(read_documents(spark, folder), items)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
