@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ballpark.llm.contamination import benchmark_overlap
 from ballpark.llm.disclosure import PATTERNS, find_personal_data
 from ballpark.llm.near_duplicates import near_duplicate_groups
+from ballpark.llm.packing import pack_batches
 from ballpark.llm.quality_rules import score_quality
 
 
@@ -49,3 +50,8 @@ def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def batch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The training batch and slot of every sequence of every document."""
+    return pack_batches(read_documents(spark, folder))
