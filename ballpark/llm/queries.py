@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,10 @@ from ballpark.llm.disclosure import PATTERNS, find_personal_data
 from ballpark.llm.near_duplicates import near_duplicate_groups
 from ballpark.llm.packing import pack_batches
 from ballpark.llm.quality_rules import score_quality
+from ballpark.llm.recompression import remove_repeated_passages
+from ballpark.llm.storage import new_folder
+from ballpark.llm.suffixes import remove_repeated_strings
+from ballpark.llm.token_files import token_index, write_tokens
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +61,24 @@ def benchmark_report(spark: SparkSession, folder: str) -> DataFrame:
 def batch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The training batch and slot of every sequence of every document."""
     return pack_batches(read_documents(spark, folder))
+
+
+def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids begin, how many there are, and their checksum."""
+    docs = read_documents(spark, folder)
+    path = new_folder(docs, "tokens")
+    write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end=2)
+    return token_index(spark, path)
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in passages of an earlier one, and a digest of the others."""
+    kept = remove_repeated_passages(read_documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_string_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document in strings that occur elsewhere, and a digest of the others."""
+    kept = remove_repeated_strings(read_documents(spark, folder))
+    return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
