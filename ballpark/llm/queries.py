@@ -11,6 +11,7 @@ from ballpark.llm.contamination import benchmark_overlap
 from ballpark.llm.disclosure import PATTERNS, find_personal_data
 from ballpark.llm.near_duplicates import near_duplicate_groups
 from ballpark.llm.packing import pack_batches
+from ballpark.llm.quality_classifier import fold, learn, score_texts
 from ballpark.llm.quality_rules import score_quality
 from ballpark.llm.recompression import remove_repeated_passages
 from ballpark.llm.storage import new_folder
@@ -82,3 +83,12 @@ def repeated_string_report(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeated_strings(read_documents(spark, folder))
     return kept.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A learnt quality score of every document; one fold of five is never learnt from."""
+    docs = read_documents(spark, folder)
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "quality")
+    model = learn(docs.select("doc_id", "text").join(labels.where(fold(F.col("doc_id"), 5) != 0), "doc_id"))
+    return score_texts(docs, model).select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
+                                           (F.col("score") >= 0.3).cast("int").alias("predicted"))
