@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ballpark.llm.contamination import benchmark_overlap
 from ballpark.llm.disclosure import PATTERNS, find_personal_data
+from ballpark.llm.language_model import score_language
 from ballpark.llm.near_duplicates import near_duplicate_groups
 from ballpark.llm.packing import pack_batches
 from ballpark.llm.quality_classifier import fold, learn, score_texts
@@ -92,3 +93,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = learn(docs.select("doc_id", "text").join(labels.where(fold(F.col("doc_id"), 5) != 0), "doc_id"))
     return score_texts(docs, model).select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score",
                                            (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 chance of every document under a language model that learns from six folds of seven."""
+    held_out = fold(F.col("doc_id"), 7) == 2
+    return score_language(read_documents(spark, folder), ~held_out).withColumn("held_out", held_out)
