@@ -269,29 +269,30 @@ def war_all_seasons(spark, folder) -> DataFrame:
     return w.select(*BATTER_WAR_COLUMNS)
 
 
-def busiest_batter(plays: DataFrame, season: int) -> DataFrame:
-    """One-row frame: the batter with the most plays of ``season`` (ties by id)."""
-    per = (plays_of_season(plays, season)
+def busiest_batter(plays: DataFrame, rosters: DataFrame, season: int) -> DataFrame:
+    """One-row frame: the rostered batter with the most plays of ``season`` (ties by id)."""
+    listed = rosters.where(F.col("year") == season).select(F.col("playerid").alias("batterid"))
+    per = (plays_of_season(plays, season).join(listed.distinct(), "batterid", "left_semi")
            .groupBy("batterid").agg(F.count(F.lit(1)).alias("_n")))
     return per.orderBy(F.col("_n").desc(), F.col("batterid")).limit(1).select("batterid")
 
 
-def _player_filter(df: DataFrame, plays: DataFrame, season: int,
+def _player_filter(df: DataFrame, plays: DataFrame, rosters: DataFrame, season: int,
                    player: str | None) -> DataFrame:
     if player is not None:
         return df.where(F.col("batterid") == F.lit(player))
-    return df.join(bounded(busiest_batter(plays, season)), "batterid", "left_semi")
+    return df.join(bounded(busiest_batter(plays, rosters, season)), "batterid", "left_semi")
 
 
 def player_drilldown(spark, folder, player: str | None = None,
                      season: int = DEFAULT_SEASON) -> DataFrame:
     """Stolen-base run rows of one batter and season with the constants used.
 
-    Without ``player`` the season's busiest batter is shown.
+    Without ``player`` the season's busiest rostered batter is shown.
     """
     t = _t(spark, folder)
     rows = _model(spark, folder, season=season).wsb_by_flags()
-    rows = _player_filter(rows, t.plays, season, player)
+    rows = _player_filter(rows, t.plays, t.rosters, season, player)
     return rows.select("batterid", "season", "team", "sb", "runsb", "cs", "runcs", "lgwsb",
                        "h_1b", "bb", "hbp", "wsb")
 
@@ -300,10 +301,10 @@ def player_war_drilldown(spark, folder, player: str | None = None,
                          season: int = DEFAULT_SEASON) -> DataFrame:
     """WAR rows (with components) of one batter and season.
 
-    Without ``player`` the season's busiest batter is shown.
+    Without ``player`` the season's busiest rostered batter is shown.
     """
     t = _t(spark, folder)
-    return _player_filter(season_war(spark, folder, season), t.plays, season, player)
+    return _player_filter(season_war(spark, folder, season), t.plays, t.rosters, season, player)
 
 
 # --- wins above replacement of one-and-done seasons -------------------------

@@ -17,8 +17,8 @@ def materialize(df: DataFrame) -> DataFrame:
     Later stages then read the stored rows: they survive lost executors
     without recomputing the plan above, and every consumer sees exactly the
     same rows even when the plan holds non-deterministic parts (such as
-    partition ids).  Without a shared folder the frame is returned unchanged.
+    partition ids).  The folder must be configured (``spark.checkpoint.dir``).
     """
     if not can_materialize(df):
-        return df
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
     return df.checkpoint(eager=True)

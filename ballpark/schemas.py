@@ -73,6 +73,8 @@ RESULT_FIELDS = [
     ("homescore_reg", I), ("awayscore_reg", I), ("wrapupresult", S), ("homescore_wu", I),
     ("awayscore_wu", I), ("outs_wu", I), ("simnumber", L),
 ]
+# Further fields of a result line, kept only with lines set aside.
+RESULT_EXTRA_FIELDS = [("home_strength", S), ("away_strength", S)]
 RESULTS = _struct([("conference", S)] + RESULT_FIELDS)
 
 GAME_LOGS = _struct([

@@ -151,13 +151,12 @@ RESULT_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def read_results(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
     """Result files ``<conference>Resultes..csv``, each line parsed and flagged.
 
-    Only the first eleven fields are loaded (later fields of a line are
-    dropped by the reader).  A line whose date is not a valid ``yyyy-mm-dd``
+    Only the first eleven fields are loaded.  A line whose date is not a valid ``yyyy-mm-dd``
     date, or whose integer field is neither empty nor an integer, is marked
-    ``outcome = 'quarantined'`` and keeps its file name and raw fields;
+    ``outcome = 'quarantined'`` and keeps its file name and all raw fields;
     the others are ``'loaded'``.
     """
-    raw = (_csv(spark, _text_schema(S.RESULT_FIELDS), True, glob)
+    raw = (_csv(spark, _text_schema(S.RESULT_FIELDS + S.RESULT_EXTRA_FIELDS), True, glob)
            .option("mode", "PERMISSIVE").csv(folder).select("*", "_metadata"))
     date_text = F.col("gamedate")
     date = F.when(date_text.rlike(RESULT_DATE),
@@ -173,7 +172,7 @@ def read_results(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataF
             value = parse_lenient(c, kind)
             ok = ok & (c.isNull() | (c == "") | value.isNotNull())
             cols.append(value.alias(name))
-    raw_line = F.struct(*[F.col(n) for n, _ in S.RESULT_FIELDS])
+    raw_line = F.struct(*[F.col(n) for n, _ in S.RESULT_FIELDS + S.RESULT_EXTRA_FIELDS])
     return raw.select(*cols, file_name().alias("file_name"), raw_line.alias("raw"),
                       F.when(ok, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("outcome"))
 
@@ -193,7 +192,13 @@ def quarantined_results(flagged: DataFrame) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "append") -> None:
-    """Write ``df`` to the Parquet table at ``path`` in one job (one commit)."""
+    """Write ``df`` to the Parquet table at ``path`` in one job (one commit).
+
+    Rows of a partition are brought together first, in pieces of even size, so
+    that each partition gets few files.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -5,16 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballpark.sources.folders import Folder
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of ``folder``: ``file_name`` (the base name).
 
-    Uses the binary file source with only its path column selected, so the
-    listing is distributed and no file content is read.  Zero-length files
-    are not listed (the file source plans no split for them).
-    """
-    paths = spark.read.format("binaryFile").load(folder).select("path")
-    return paths.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"))
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of ``folder``, empty files included: ``file_name`` (the base name)."""
+    return spark.createDataFrame([(n,) for n in Folder(spark, folder).names()], "file_name string")
 
 
 def pending_event_files(files: DataFrame, raw_suffixes=("EVA", "EVN"),

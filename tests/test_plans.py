@@ -1,16 +1,17 @@
 """Physical plan checks: joins, column pruning, no Python in the plans."""
 
+import inspect
 import os
 import re
 
 import pytest
 
 from ballpark import jobs
-from ballpark.plans.reference_sql import QUERIES
 from ballpark.sources.tables import TABLE_SCHEMAS, TABLES, table_path
 
-JOBS = {name: getattr(jobs, name) for name in QUERIES if hasattr(jobs, name)}
-JOBS["one_and_done"] = jobs.one_and_done_set
+JOBS = {name: job for name, job in inspect.getmembers(jobs, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(job).parameters)[:2] == ["spark", "folder"]
+        and job.__module__ == jobs.__name__}
 
 
 def _plan(df) -> str:

@@ -2,13 +2,14 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from ballpark.sources import csv_loads as L
 from ballpark.sources import files as FS
-from ballpark.streaming.incremental import run_incremental_load
+from ballpark.streaming.incremental import add_batch, run_incremental_load
 
 
 def _write(folder, name, text):
@@ -86,6 +87,7 @@ def test_results_quarantine_bad_lines(spark):
     assert {r.conference for r in ok} == {"East"}
     assert [r for r in ok if r.wrapupresult == "W"][0].homescore_reg is None
     assert {r.file_name for r in bad} == {"EastResultes_sim1.csv"}
+    assert {(r.home_strength, r.away_strength) for r in bad} == {("0.48", "0.51")}
 
 
 def test_schedules_name_parts(spark):
@@ -127,6 +129,40 @@ def test_incremental_load_takes_each_file_once(spark):
     out = spark.read.parquet(table)
     assert out.count() == 3
     assert sorted(r.season for r in out.select("season").collect()) == [1992, 1992, 1993]
-    run_incremental_load(spark, "plays", drop, table, ckpt, archive)
-    archived = [f for _, _, fs in os.walk(archive) for f in fs]
-    assert "1992NYA.BEV" in archived
+    assert os.listdir(drop) == []
+    assert sorted(f for f in os.listdir(archive) if f.endswith(".BEV")) == ["1992NYA.BEV", "1993BOS.BEV"]
+
+
+def test_old_files_and_all_ways_of_loading_meet_in_one_table(spark):
+    base = tempfile.mkdtemp()
+    drop, table, inbox = (os.path.join(base, x) for x in ("drop", "rosters", "inbox"))
+    paths = (drop, table, os.path.join(base, "ckpt"), os.path.join(base, "processed"))
+    # invented roster rows
+    _write(inbox, "NYA1992.ROS", "aaaaa001,Doe,Jo,R,R,NYA,C\n")
+    L.load_rosters(spark, inbox, table)
+    _write(drop, "NYA1993.ROS", "aaaaa002,Doe,Jo,R,R,NYA,C\n")
+    _write(drop, "NYA1994.ROS", "aaaaa003,Doe,Jo,R,R,NYA,C\n")
+    month_ago = time.time() - 30 * 86400
+    os.utime(os.path.join(drop, "NYA1993.ROS"), (month_ago, month_ago))
+    run_incremental_load(spark, "rosters", *paths)
+    _write(drop, "NYA1995.ROS", "aaaaa004,Doe,Jo,R,R,NYA,C\n")
+    os.utime(os.path.join(drop, "NYA1995.ROS"), (month_ago, month_ago))
+    run_incremental_load(spark, "rosters", *paths)
+    FS.append_by_name(spark.read.parquet(table).limit(1).withColumn("year", F.lit(1996)), table)
+    assert sorted(r.year for r in spark.read.parquet(table).collect()) == [1992, 1993, 1994, 1995, 1996]
+
+
+def test_a_batch_stopped_before_its_commit_is_added_once(spark):
+    base = tempfile.mkdtemp()
+    table, checkpoint = os.path.join(base, "t"), os.path.join(base, "ckpt")
+    rows = spark.range(10).repartition(3)
+    add_batch(rows, 0, table, checkpoint)
+    add_batch(rows, 0, table, checkpoint)  # the stream repeats a batch that it hadn't recorded
+    assert spark.read.parquet(table).count() == 10
+
+
+def test_listing_holds_empty_files(spark):
+    d = tempfile.mkdtemp()
+    for name in ("1992NYA.EVA", "1992BOS.EVA", "1992BOS.BEV"):
+        _write(d, name, "")
+    assert [r.file_name for r in FS.pending_event_files(FS.list_files(spark, d)).collect()] == ["1992NYA.EVA"]
