@@ -8,9 +8,10 @@ each bin with the sets' similarity as probability.  Sketches that agree in all
 bins of a band meet in a bucket, and documents that meet are compared on their
 whole sets.
 
-Equal sets count as one class.  Within a bucket, classes are first compared with
-one centre, then only those that are still in different components with each
-other, so groups of many copies cost work in proportion to their size.
+Equal sets count as one class.  Every class is first compared with the one that
+shares buckets with most others, often the text that the others were copied from.
+Within a bucket, all that stay outside its largest component are then compared
+with all members, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from ballpark.llm.storage import cut_lineage, write_out
 
 #: 32 bands of 4 bins: at similarity 0.8 all bands differ once in 20 million pairs.
 BINS, BANDS = 128, 32
-#: Pairs left to compare within buckets, for each class, at which comparing all of them is cheap.
-PAIRS_PER_CLASS = 4
+#: Members of a bucket that meet in one task, on each side.
+BLOCK = 2000
 
 _SEEDS = multipliers(2 * BINS, 1)
 _BAND_FACTORS = multipliers(BINS, 2).reshape(BANDS, -1)
@@ -92,6 +93,50 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
+def _compared(percent: int):
+    """Likely links between the outsiders and the members of a block, one for each component reached."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, parts, outside = (table.column(c).to_numpy() for c in ("id", "component", "outside"))
+        sets = table.column("shingles").combine_chunks()
+        sizes = np.diff(sets.offsets.to_numpy())
+        _, place, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owner, shared = np.repeat(np.arange(len(ids)), sizes), times[place] > 1
+        owner, place = owner[shared], (np.cumsum(times > 1) - 1)[place[shared]]
+        order = np.argsort(place, kind="stable")
+        owner, place = owner[order], place[order]
+        rows, columns = np.flatnonzero(outside), np.flatnonzero(~outside)
+        common = np.zeros((len(rows), len(columns)), np.float32)
+        for begin in range(0, int(place[-1]) + 1 if len(place) else 0, 4096):
+            x, y = np.searchsorted(place, [begin, begin + 4096])
+            has = np.zeros((len(ids), 4096), np.float32)
+            has[owner[x:y], place[x:y] - begin] = 1
+            common += has[rows] @ has[columns].T
+        common += 1  # hashes cut to 32 bits may hide one; the links are confirmed on whole sets
+        likely = 100 * common >= percent * (sizes[rows][:, None] + sizes[columns] - common)
+        r, c = np.nonzero(likely & (parts[rows][:, None] != parts[columns]))
+        _, first = np.unique(np.stack([r, parts[columns][c]]), axis=1, return_index=True)
+        return pa.table({"a": pa.array(ids[rows[r[first]]]), "b": pa.array(ids[columns[c[first]]])})
+    return run
+
+
+def _across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Likely links between different components that share a bucket."""
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"),
+                                         F.max(F.struct("n", "component")).alias("main")).where("parts > 1"))
+    members = (placed.join(mixed, "bucket").join(sets, "id")
+               .withColumn("shingles", F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")))
+               .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
+               .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    fields = ["bucket", "id", "component", "shingles"]
+    outsiders = members.where("component <> main.component").select(
+        *fields, F.col("own").alias("x"), every.alias("y"), F.lit(True).alias("outside"))
+    others = members.select(*fields, every.alias("x"), F.col("own").alias("y"), F.lit(False).alias("outside"))
+    return (outsiders.unionByName(others).groupBy("bucket", "x", "y")
+            .applyInArrow(_compared(percent), "a long, b long").distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                           key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every input row.
@@ -105,46 +150,22 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     classes = write_out(marks.where("n_shingles > 0").groupBy("a", "b", "n_shingles")
                         .agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "classes")
     buckets = classes.select("id", F.explode("bands").alias("bucket"))
-    met = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("centre")).where("n > 1")
-    buckets = write_out(buckets.join(met, "bucket").select("bucket", "id", "centre"), "buckets")
+    met = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    buckets = write_out(buckets.join(met, "bucket"), "buckets")
     sets = write_out(docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string"))
                      .join(buckets.select("id").distinct(), "id", "left_semi")
-                     .mapInArrow(_sets(shingle_words), "id long, shingles array<long>").dropDuplicates(["id"]), "sets")
-
-    tested = cut_lineage(buckets.where("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
-    links = cut_lineage(_linked(tested, sets, percent))
-    limit, before = PAIRS_PER_CLASS * classes.count(), None
-    while True:
-        grouped = components(links)
-        placed = cut_lineage(buckets.join(grouped, buckets.id == grouped.node, "left")
-                             .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-        sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
-        mixed = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"),
-                                             F.max(F.struct("n", "component")).alias("main"))
-                 .where("parts > 1").select("bucket", "n", "main"))
-        left = mixed.agg(F.sum((F.col("n") - F.col("main.n")) * F.col("n"))).first()[0] or 0
-        if not left:
-            break
-        open_ = placed.join(mixed, "bucket")
-        last = left <= limit or left == before
-        if last:
-            # All that is left: members outside a bucket's largest part, with all of other parts.
-            outside = open_.where(F.col("component") != F.col("main.component")).select(
-                "bucket", F.col("id").alias("a"), F.col("component").alias("of_a"))
-            pairs = (outside.join(open_.select("bucket", F.col("id").alias("b"), F.col("component").alias("of_b")), "bucket")
-                     .where("of_a <> of_b"))
-        else:
-            # Another centre in every bucket, by a hash that changes with each pass.
-            centres = open_.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", F.lit(left)), "id", "component")).alias("c"))
-            pairs = open_.join(centres, "bucket").where("component <> c.component").select(
-                F.col("id").alias("a"), F.col("c.id").alias("b"))
-        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        fresh = cut_lineage(pairs.join(tested, ["a", "b"], "left_anti"))
-        links = cut_lineage(links.unionByName(_linked(fresh, sets, percent)))
-        if last:
-            grouped = components(links)
-            break
-        tested, before = cut_lineage(tested.unionByName(fresh)), left
+                     .mapInArrow(_sets(shingle_words), "id long, shingles array<long>"), "sets")
+
+    weights = buckets.groupBy("id").agg(F.struct(F.sum("n").alias("weight"), "id").alias("centre"))
+    centres = buckets.join(weights, "id").groupBy("bucket").agg(F.max("centre").alias("centre"))
+    nearest = (buckets.join(centres, "bucket").groupBy(F.col("id").alias("a")).agg(F.max("centre").alias("centre"))
+               .select("a", F.col("centre.id").alias("b")).where("a <> b"))
+    links = cut_lineage(_linked(nearest, sets, percent))
+    grouped = components(links)
+    placed = cut_lineage(buckets.join(grouped, buckets.id == grouped.node, "left")
+                         .select("bucket", "id", F.coalesce("component", "id").alias("component")))
+    more = _linked(_across(placed, sets, percent), sets, percent)
+    grouped = components(links.unionByName(more))
 
     named = classes.join(grouped, classes.id == grouped.node, "left").select(
         "a", "b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
