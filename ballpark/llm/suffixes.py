@@ -102,8 +102,9 @@ def _marks(length: int):
 def _sampled(length: int, share: float):
     def run(batches):
         for batch in batches:
+            # Chosen places have small keys, so these are hashed again to draw by.
             out = [data[p:p + DEPTH] for data, places, keys in _suffixes(batch, length)
-                   for p, k in zip(places, keys.tolist()) if k < share * 2.0**64]
+                   for p, k in zip(places, mix(keys).tolist()) if k < share * 2.0**64]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["suffix"])
     return run
 
