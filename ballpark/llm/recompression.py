@@ -7,7 +7,8 @@ names in all partitions, but for a few symbols at their ends whose making
 depended on words outside.  Those are told apart by keeping, for each symbol,
 the stretch of words that its making depended on.
 
-The smallest name that depends on nothing outside a window is the window's key.
+Of the symbols that depend on nothing outside a window, the one that stands for
+most words gives the window its key.
 Documents that share such a high-level symbol are compared window by window.
 """
 
@@ -28,14 +29,16 @@ ROUNDS = 4
 _LEFT, _RIGHT, _RUN = multipliers(3, 3)
 
 
-def symbols(names: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names after all rounds, and the first and past-the-last word that each depends on."""
+def symbols(names: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Names after all rounds, how many words each stands for, and the first and
+    past-the-last word that it depends on."""
+    spans = np.ones(len(names), np.int64)
     low, high, end = np.arange(len(names)), np.arange(1, len(names) + 1), len(names) + 1
     for r in range(rounds):
         # Runs: one symbol for all its members, whatever their number.
         first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
         last = np.append(first[1:], len(names)) - 1
-        single = first == last
+        single, spans = first == last, np.add.reduceat(spans, first)
         low = np.concatenate([[-1], low[first[1:] - 1]])  # -1: on what precedes the text
         high = np.append(high[last[:-1] + 1], end)
         names = np.where(single, names[first], mix(names[first] * _RUN))
@@ -49,8 +52,9 @@ def symbols(names: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.nda
         low, high = np.where(left, low, before_low), np.where(left, next_high, high)
         joined = mix(names * _LEFT + np.append(names[1:], names[-1:]) * _RIGHT)
         names = np.where(opens, joined, names)[~closes]
+        spans = (spans + np.where(opens, np.append(spans[1:], 0), 0))[~closes]
         low, high = low[~closes], high[~closes]
-    return names, low, high
+    return names, spans, low, high
 
 
 def window_keys(names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,12 +62,14 @@ def window_keys(names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     windows = runs(names, length)
     if not len(windows):
         return windows, windows
-    found, low, high = symbols(names)
+    found, spans, low, high = symbols(names)
+    # Longest first, then by name.
+    rank = (np.uint64(63) - np.minimum(spans, 63).astype(np.uint64) << np.uint64(58)) | found >> np.uint64(6)
     starts = np.arange(len(windows))
     a, b = np.searchsorted(low, starts), np.searchsorted(high, starts + length, side="right")
     keys, some = windows.copy(), b > a
     if some.any():
-        keys[some] = found[range_minima(found, a[some], b[some])]
+        keys[some] = found[range_minima(rank, a[some], b[some])]
     return keys, windows
 
 
