@@ -15,12 +15,13 @@ from ballpark.llm.packing import pack_batches
 from ballpark.llm.quality_classifier import fold, learn, score_texts
 from ballpark.llm.quality_rules import score_quality
 from ballpark.llm.recompression import remove_repeated_passages
-from ballpark.llm.storage import new_folder
+from ballpark.llm.storage import new_folder, share_package
 from ballpark.llm.suffixes import remove_repeated_strings
 from ballpark.llm.token_files import token_index, write_tokens
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    share_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
 
 

@@ -6,11 +6,21 @@ none and runs within one machine gets a new temporary one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ballpark.session import scratch_path, shared_dir
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers look for this package where it was imported from."""
+    here, known = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment.get("PYTHONPATH", "")
+    if here not in known.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [here, known]))
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Store a narrow frame; later jobs read it, also after executors were lost."""
     if shared_dir(df.sparkSession) is None:
@@ -21,6 +31,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def new_folder(df: DataFrame, name: str) -> str:
     """A new path in the shared folder, removed when Spark's JVM ends."""
     spark = df.sparkSession
+    share_package(spark)
     path = scratch_path(spark, name)
     hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
     hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(hadoop)
