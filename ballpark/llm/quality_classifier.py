@@ -34,6 +34,8 @@ class FitOptions:
     sample: int = 8000
     factors: int = 4
     passes: int = 8
+    #: Steps of 100 texts to take at least, by further passes over a small sample.
+    steps: int = 600
     rate: float = 0.1
     decay: float = 1e-5
     seed: int = 7
@@ -79,7 +81,7 @@ def fit(found: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, options:
     bias, weights = float(np.log(share / (1 - share))), np.zeros(SIZE)
     vectors = rng.normal(0, 0.05, (SIZE, options.factors))
     seen_w, seen_v = np.full(SIZE, 1e-3), np.full(vectors.shape, 1e-3)
-    for _ in range(options.passes):
+    for _ in range(max(options.passes, -(-options.steps * 100 // max(1, len(labels))))):
         order = rng.permutation(len(labels))
         for at in range(0, len(order), 100):
             chosen = order[at:at + 100]
