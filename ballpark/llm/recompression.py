@@ -57,20 +57,22 @@ def symbols(names: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.nda
     return names, spans, low, high
 
 
-def window_keys(names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every window of ``length`` words, and the hash of its words."""
+def window_keys(names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of ``length`` words, the number of the symbol that names it, its key, and the hash of its words."""
     windows = runs(names, length)
     if not len(windows):
-        return windows, windows
+        return windows, windows, windows
     found, spans, low, high = symbols(names)
     # Longest first, then by name.
     rank = (np.uint64(63) - np.minimum(spans, 63).astype(np.uint64) << np.uint64(58)) | found >> np.uint64(6)
     starts = np.arange(len(windows))
     a, b = np.searchsorted(low, starts), np.searchsorted(high, starts + length, side="right")
-    keys, some = windows.copy(), b > a
+    # A window without a symbol of its own is its own key.
+    places, keys, some = len(found) + starts, windows.copy(), b > a
     if some.any():
-        keys[some] = found[range_minima(rank, a[some], b[some])]
-    return keys, windows
+        places[some] = range_minima(rank, a[some], b[some])
+        keys[some] = found[places[some]]
+    return places, keys, windows
 
 
 def _marks(length: int):
@@ -79,7 +81,7 @@ def _marks(length: int):
             rows = []
             for text in batch.column(1).cast(pa.binary()):
                 words = (text.as_py() or b"").split()
-                keys, _ = window_keys(word_hashes(words), length)
+                _, keys, _ = window_keys(word_hashes(words), length)
                 rows.append((len(words), hashlib.blake2b(b" ".join(words), digest_size=16).digest(), np.unique(keys)))
             yield marks_batch(batch.column(0), rows)
     return run
@@ -93,9 +95,9 @@ def _kept(length: int):
     def run(batches):
         for batch in batches:
             n_removed, texts = [], []
-            for text, starts, whole in zip(batch.column(1).cast(pa.binary()), batch.column(2), batch.column(3).to_pylist()):
+            for text, repeats, whole in zip(batch.column(1).cast(pa.binary()), batch.column(2), batch.column(3).to_pylist()):
                 words = (text.as_py() or b"").split()
-                gone = removed(starts, whole, length, len(words))
+                gone = removed(repeats, whole, length, len(words))
                 n_removed.append(int(gone.sum()))
                 texts.append(b" ".join([w for w, out in zip(words, gone.tolist()) if not out]))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_removed, pa.int64()),
@@ -115,7 +117,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, key: str =
     firsts = first_texts(marks)
     shared = firsts.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     lost = repeated_windows(texts, marks, firsts, shared.select("key"), _windows(window_words), elsewhere=False)
-    kept = texts.join(lost, "id", "left").select("id", "text", "starts", "whole").mapInArrow(
+    kept = texts.join(lost, "id", "left").select("id", "text", "runs", "whole").mapInArrow(
         _kept(window_words), "id long, n_removed long, kept_text string")
     return (kept.join(marks.select("id", "n"), "id")
             .select(F.col("id").alias(key), F.col("n").alias("n_words"), "n_removed", "kept_text"))

@@ -2,8 +2,10 @@
 
 A window is a fixed number of successive units (words or bytes) of one text.
 Each operator names a key for every window, by a rule that looks at nothing but
-the window itself.  So only windows whose key occurs again need comparing, and
-neighbouring windows mostly have the same key.
+the window itself, from one place in it.  So only windows whose key occurs again
+need comparing.  Neighbouring windows mostly have their key from the same place
+and form a block.  Blocks are compared first; single windows are compared only
+where blocks with the same key differ, and then once for each different block.
 """
 
 from __future__ import annotations
@@ -15,8 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ballpark.llm.hashing import mix, multipliers
 from ballpark.llm.storage import write_out
 
+_FIRST, _LAST = multipliers(2, 6)
+
 
 def range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The place of the smallest of ``values[low:high]`` for each pair; ranges aren't empty."""
@@ -35,13 +40,14 @@ def range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nd
     return out
 
 
-def removed(starts, whole: bool | None, length: int, n: int) -> np.ndarray:
-    """Which of ``n`` units lie in a window from ``starts`` (an Arrow list, or null); all, for a ``whole`` text."""
-    if whole or not starts.is_valid:
+def removed(runs, whole: bool | None, length: int, n: int) -> np.ndarray:
+    """Which of ``n`` units lie in a window of ``runs`` (an Arrow list, or null); all, for a ``whole`` text."""
+    if whole or not runs.is_valid:
         return np.full(n, bool(whole))
-    at, edges = starts.values.to_numpy(), np.zeros(n + 1, np.int32)
-    np.add.at(edges, at, 1)
-    np.add.at(edges, at + length, -1)
+    start, count = (runs.values.field(c).to_numpy() for c in ("start", "count"))
+    edges = np.zeros(n + 1, np.int32)
+    np.add.at(edges, start, 1)
+    np.add.at(edges, start + count - 1 + length, -1)
     return np.cumsum(edges[:-1]) > 0
 
 
@@ -61,19 +67,22 @@ def first_texts(marks: DataFrame) -> DataFrame:
                      .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")), "first-texts")
 
 
-def _hashed_windows(keys_and_windows: Callable[[bytes], tuple[np.ndarray, np.ndarray]]):
+#: From a text: for each window the place that its key is from, the key, and a hash of the window.
+Windows = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+def _in_parts(rows_of, names: list[str]):
+    """Columns for each text of a batch, put together to batches of bounded size."""
     def batch_of(parts):
-        window, id_, start = (np.concatenate(x) for x in zip(*parts))
-        return pa.RecordBatch.from_arrays([pa.array(window.view(np.int64)), pa.array(id_), pa.array(start)], ["window", "id", "start"])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*parts)], names)
 
     def run(batches):
         parts, rows = [], 0
         for batch in batches:
-            for id_, text, shared in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
-                keys, windows = keys_and_windows(text.as_py())
-                at = np.flatnonzero(np.isin(keys, shared.values.to_numpy().view(np.uint64)))
-                parts.append((windows[at], np.full(len(at), id_, np.int64), at.astype(np.int32)))
-                rows += len(at)
+            for id_, text, which in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()), batch.column(2)):
+                columns = rows_of(text.as_py(), which.values)
+                parts.append((np.full(len(columns[0]), id_, np.int64), *columns))
+                rows += len(columns[0])
                 if rows > 100_000:
                     yield batch_of(parts)
                     parts, rows = [], 0
@@ -82,9 +91,36 @@ def _hashed_windows(keys_and_windows: Callable[[bytes], tuple[np.ndarray, np.nda
     return run
 
 
+def _blocks(windows_of: Windows):
+    """Runs of windows whose key is from the same place, where that key is wanted.
+
+    A place lies in all windows of its block, so the first and the last window
+    overlap and tell all that the block holds.
+    """
+    def rows_of(text, wanted):
+        places, keys, windows = windows_of(text)
+        first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
+        first = first[np.isin(keys[first], wanted.to_numpy().view(np.uint64))]
+        change = np.append(np.flatnonzero(places[1:] != places[:-1]), len(places) - 1)
+        last = change[np.searchsorted(change, first)]
+        count = last - first + 1
+        block = mix(windows[first] * _FIRST + windows[last] * _LAST + count.astype(np.uint64))
+        return keys[first].view(np.int64), block.view(np.int64), first.astype(np.int32), count.astype(np.int32)
+    return _in_parts(rows_of, ["id", "key", "block", "start", "count"])
+
+
+def _single_windows(windows_of: Windows):
+    def rows_of(text, blocks):
+        start, count = (blocks.field(c).to_numpy() for c in ("start", "count"))
+        settled = blocks.field("settled").to_numpy(zero_copy_only=False)
+        at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return windows_of(text)[2][at].view(np.int64), at.astype(np.int32), np.repeat(settled, count)
+    return _in_parts(rows_of, ["id", "window", "start", "settled"])
+
+
 def repeated_windows(texts: DataFrame, marks: DataFrame, firsts: DataFrame, shared: DataFrame,
-                     keys_and_windows: Callable, elsewhere: bool) -> DataFrame:
-    """``id`` with the ``starts`` of its repeated windows, or ``whole`` where all are.
+                     windows_of: Windows, elsewhere: bool) -> DataFrame:
+    """``id`` with the ``runs`` (start, count) of its repeated windows, or ``whole`` where all are.
 
     With ``elsewhere`` a window is repeated if it occurs at any other place,
     otherwise only if it occurs in a text of smaller ``id``.  Of equal texts, only
@@ -92,12 +128,31 @@ def repeated_windows(texts: DataFrame, marks: DataFrame, firsts: DataFrame, shar
     """
     wanted = (firsts.select("id", F.explode("keys").alias("key")).join(shared, "key")
               .groupBy("id").agg(F.collect_list("key").alias("keys")))
-    windows = write_out(texts.join(wanted, "id").select("id", "text", "keys")
-                        .mapInArrow(_hashed_windows(keys_and_windows), "window long, id long, start int"), "windows")
-    known = windows.groupBy("window").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    again = windows.join(known, "window")
+    blocks = write_out(texts.join(wanted, "id").select("id", "text", "keys").mapInArrow(
+        _blocks(windows_of), "id long, key long, block long, start int, count int"), "blocks")
+    kinds = write_out(blocks.groupBy("key", "block").agg(
+        F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")), "block-kinds")
+    differing = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    kinds = kinds.join(differing, "key", "left")
+    # A settled block is repeated as a whole; of the others, single windows may be.
+    settled = F.col("n") > 1 if elsewhere else F.col("first.id") < F.col("id")
+    is_first = F.col("first") == F.struct("id", "start")
+    judged = write_out(blocks.join(kinds, ["key", "block"]).select(
+        "id", "start", "count", settled.alias("settled"),
+        (F.col("kinds").isNotNull() & (~settled | (is_first & F.lit(elsewhere)))).alias("compared"))
+        .where("settled or compared"), "judged-blocks")
+
+    compared = judged.where("compared").groupBy("id").agg(F.collect_list(F.struct("start", "count", "settled")).alias("blocks"))
+    windows = write_out(texts.join(compared, "id").select("id", "text", "blocks").mapInArrow(
+        _single_windows(windows_of), "id long, window long, start int, settled boolean"), "windows")
+    known = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"),
+                                          F.max("settled").alias("many"))
+    known = known.where("n > 1 or many" if elsewhere else "first < last").select("window", "first")
+    again = windows.where("not settled").join(known, "window")
     again = again if elsewhere else again.where("first < id")
-    in_part = again.groupBy("id").agg(F.collect_list("start").alias("starts"))
+    runs = judged.where("settled").select("id", "start", "count").unionByName(again.select("id", "start", F.lit(1).alias("count")))
+    in_part = runs.groupBy("id").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
+
     same = marks.where(F.size("keys") > 0).select("id", "digest")
     if elsewhere:  # then the first of several copies is gone as well
         whole = same.join(firsts.where("copies > 1").select("digest"), "digest").select("id")

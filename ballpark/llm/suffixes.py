@@ -73,11 +73,8 @@ def chosen_places(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.nda
         yield places + begin, keys[places], windows
 
 
-def keys_and_windows(length: int):
-    def of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        parts = [(keys, windows) for _, keys, windows in chosen_places(text, length)]
-        return tuple(np.concatenate(x) for x in zip(*parts)) if parts else (np.empty(0, np.uint64),) * 2
-    return of
+def _windows(length: int):
+    return lambda text: tuple(np.concatenate(x) for x in zip(*chosen_places(text, length)))
 
 
 def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[tuple[bytes, list[int], np.ndarray]]:
@@ -208,9 +205,9 @@ def _kept(length: int):
     def run(batches):
         for batch in batches:
             rows = []
-            for text, starts, whole in zip(batch.column(1).cast(pa.binary()), batch.column(2), batch.column(3).to_pylist()):
+            for text, runs, whole in zip(batch.column(1).cast(pa.binary()), batch.column(2), batch.column(3).to_pylist()):
                 data = np.frombuffer(text.as_py() or b"", np.uint8)
-                gone = removed(starts, whole, length, len(data))
+                gone = removed(runs, whole, length, len(data))
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
                 rows.append((int(gone.sum()), edges.reshape(-1, 2).tolist(), data[~gone].tobytes()))
             n, spans, kept = zip(*rows) if rows else ((), (), ())
@@ -237,8 +234,8 @@ def remove_repeated_strings(docs: DataFrame, window_bytes: int = 200, key: str =
     bounds = texts.sparkSession.sparkContext.broadcast(sample[::max(1, len(sample) // ranges)][1:])
     shared = (texts.mapInArrow(_runs(window_bytes, bounds), "range int, shared binary, rest binary, owners array<long>")
               .groupBy("range").applyInArrow(_merge, "key long"))
-    lost = repeated_windows(texts, marks, firsts, shared, keys_and_windows(window_bytes), elsewhere=True)
-    kept = texts.join(lost, "id", "left").select("id", "text", "starts", "whole").mapInArrow(
+    lost = repeated_windows(texts, marks, firsts, shared, _windows(window_bytes), elsewhere=True)
+    kept = texts.join(lost, "id", "left").select("id", "text", "runs", "whole").mapInArrow(
         _kept(window_bytes), "id long, n_removed long, spans array<array<long>>, kept binary")
     return (kept.join(marks.select("id", "n"), "id")
             .select(F.col("id").alias(key), F.col("n").alias("n_bytes"), "n_removed", "spans", "kept"))
