@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -45,22 +46,27 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
+        #: Ids of pieces that follow a space, with that space.
         self._known: dict[str, bytes] = {}
 
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
-        pieces = []
+        firsts, others = [], []
         for text in texts:
             parts = text.split(" ")
             if "" in parts or list(map(str.strip, parts)) != parts:  # more than one space somewhere
                 parts = _PIECES.split(text)
-            pieces.append([parts[0], *[" " + p for p in parts[1:]]])
+            firsts.append(parts[0])
+            others.append(parts[1:])
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list({p for each in pieces for p in each if p not in self._known})
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, each)) for each in pieces]
+        new = list(set().union(*others).difference(self._known))
+        self._known.update(zip(new, self._encode([" " + p for p in new])))
+        return [first + b"".join(map(self._known.__getitem__, rest)) for first, rest in zip(self._encode(firsts), others)]
 
 
 @lru_cache(1)
