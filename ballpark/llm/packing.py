@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ballpark.llm.expressions import words
 from ballpark.llm.ordering import running_total
+from ballpark.llm.storage import write_out
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,10 @@ def pack_batches(docs: DataFrame, length: Column | None = None, shape: BatchShap
     Rows of equal keys are packed each on its own.
     """
     size = F.lit(shape.max_length).cast("long")
-    sized = docs.select(F.col(key), (word_tokens(F.col(text)) if length is None else length.cast("long")).alias("_n"),
-                        F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("_text"))
+    # Stored, since the texts would otherwise be read once for each step that follows.
+    sized = write_out(docs.select(
+        F.col(key), (word_tokens(F.col(text)) if length is None else length.cast("long")).alias("_n"),
+        F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit(""))).alias("_text")), "lengths")
     parts = sized.where("_n > 0").select(
         key, "_text", "_n", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_n") / size) - 1)).alias("part"))
     parts = parts.select(key, "_text", "part", (F.col("part") * size).alias("start"),
