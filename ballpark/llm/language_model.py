@@ -143,26 +143,22 @@ def _encode(vocabulary):
 
 def expected_counts(model: Hmm, stretches: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected starts, moves and emissions over sequences of equal length."""
-    seen = np.stack(stretches)  # sequences x time
-    n, steps = seen.shape
-    ahead, scale = np.empty((steps, n, len(model.start))), np.empty((steps, n, 1))
-    now = model.start * model.emit[seen[:, 0]]
-    for t in range(steps):
-        if t:
-            now = (ahead[t - 1] @ model.move) * model.emit[seen[:, t]]
+    seen = np.stack(stretches, axis=1)  # time x sequences
+    chance = model.emit[seen]
+    ahead, scale = np.empty_like(chance), np.empty((*seen.shape, 1))
+    for t in range(len(seen)):
+        now = (ahead[t - 1] @ model.move if t else model.start) * chance[t]
         scale[t] = now.sum(axis=1, keepdims=True)
         ahead[t] = now / scale[t]
-    back, moves = np.ones_like(ahead[0]), np.zeros_like(model.move)
-    emitted = np.zeros_like(model.emit)
-    for t in range(steps - 1, -1, -1):
-        here = ahead[t] * back
-        for k in range(here.shape[1]):
-            emitted[:, k] += np.bincount(seen[:, t], here[:, k], len(emitted))
+    back, moves, here = np.ones_like(ahead[0]), np.zeros_like(model.move), np.empty_like(ahead)
+    for t in range(len(seen) - 1, -1, -1):
+        here[t] = ahead[t] * back
         if t:
-            later = model.emit[seen[:, t]] * back / scale[t]
+            later = chance[t] * back / scale[t]
             moves += ahead[t - 1].T @ later
             back = later @ model.move.T
-    return here.sum(axis=0), moves * model.move, emitted
+    emitted = [np.bincount(seen.ravel(), here[..., k].ravel(), len(model.emit)) for k in range(len(model.start))]
+    return here[0].sum(axis=0), moves * model.move, np.stack(emitted, axis=1)
 
 
 def _expect(model, stretch: int):
