@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ballpark.operators.joins import bounded
 from ballpark.operators.rank import best_in_group, rank_in_group
-from ballpark.plans import codes, facts, league, matchups, one_and_done, value
+from ballpark.plans import (codes, expectancy, facts, games, league, matchups, one_and_done, pitching,
+                            simulations, value)
 from ballpark.sources.tables import Tables, plays_of_season
 
 DEFAULT_SEASON = 1992
@@ -330,3 +331,36 @@ def best_war_by_franchise(spark, folder) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in ("DataFrame", "SparkSession", "F")]
+
+
+# --- run values of plays, whole games, pitchers, simulations ----------------
+
+def run_expectancy(spark, folder) -> DataFrame:
+    return expectancy.run_expectancy(_t(spark, folder).plays)
+
+
+def season_run_weights(spark, folder) -> DataFrame:
+    return expectancy.season_run_weights(_t(spark, folder).plays)
+
+
+def game_audit(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return games.game_audit(t.plays, t.game_logs)
+
+
+def hitting_streaks(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return games.hitting_streaks(t.plays, t.game_logs)
+
+
+def pitcher_one_and_done(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return pitching.pitcher_one_and_done(t.plays, t.rosters, t.woba_constants)
+
+
+def simulation_outlook(spark, folder) -> DataFrame:
+    return simulations.simulation_outlook(_t(spark, folder).sim_standings)
+
+
+def simulation_rank_moves(spark, folder) -> DataFrame:
+    return simulations.simulation_rank_moves(_t(spark, folder).sim_rank_changes)
