@@ -25,16 +25,16 @@ def components(links: DataFrame) -> DataFrame:
         tied = (seen if larger else both).join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
         if not larger:
             tied = tied.unionByName(least.select(F.col("u").alias("a"), F.col("m").alias("b")))
-        return tied.where("a <> b").distinct()
+        return tied.where("a <> b")
 
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a <> b").distinct())
     before = None
     while True:
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        if state == before or not state[0]:
             break
         before = state
-        edges = cut_lineage(tie(tie(edges, True), False))
+        edges = cut_lineage(tie(tie(edges, True), False).distinct())
     nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.unionByName(nodes.select(F.col("component").alias("node"), "component").distinct())

@@ -165,10 +165,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     placed = cut_lineage(buckets.join(grouped, buckets.id == grouped.node, "left")
                          .select("bucket", "id", F.coalesce("component", "id").alias("component")))
     more = _linked(_across(placed, sets, percent), sets, percent)
-    grouped = components(links.unionByName(more))
+    # These links tie whole components together, so only components are nodes now.
+    joined = components(more.join(grouped.toDF("a", "of_a"), "a", "left").join(grouped.toDF("b", "of_b"), "b", "left")
+                        .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))).toDF("part", "whole")
 
-    named = classes.join(grouped, classes.id == grouped.node, "left").select(
-        "a", "b", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    named = (classes.join(grouped, classes.id == grouped.node, "left").withColumn("part", F.coalesce("component", "id"))
+             .join(joined, "part", "left").select("a", "b", "n_shingles", F.coalesce("whole", "part").alias("component_id")))
     full = marks.where("n_shingles > 0").join(named, ["a", "b", "n_shingles"]).select("id", "n_shingles", "component_id")
     bare = marks.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return full.unionByName(bare).withColumnRenamed("id", key)

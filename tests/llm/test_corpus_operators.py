@@ -38,7 +38,9 @@ def _texts():
     near[40] = "changed"
     texts = [None, "", "one", " \n\t ", " ".join(make(9000)), " ".join(base), " ".join(base), " ".join(near),
              " ".join(make(30) + passage + make(5)), " ".join(make(8) + passage + make(40)), "same " * 130, "same " * 90]
-    return texts + [" ".join(make(60)) for _ in range(8)]
+    texts += [" ".join(make(60)) for _ in range(8)]
+    long = make(90)  # each of these is like the next ones, the first is unlike the last
+    return texts + [" ".join(long[k:k + 60]) for k in range(0, 24, 2)]
 
 
 TEXTS = _texts()
