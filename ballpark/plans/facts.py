@@ -11,7 +11,7 @@ share of the plays to one row per task, season and code before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.functions import indicators as IND
@@ -106,6 +106,21 @@ def player_facts(plays: DataFrame, batting: bool = True, running: bool = True,
     return rows.groupBy(F.col("_p.pid").alias("pid"), "season", "code").agg(*aggs)
 
 
+def season_facts(plays: DataFrame, batting: bool = True) -> DataFrame:
+    """The sums of :func:`player_facts` per season alone, straight from the plays."""
+    def credited(codes, known: bool) -> Column:
+        return F.sum(F.expr(" + ".join(
+            f"CASE WHEN contains(eventcode, '{code}'){f' AND {runner} IS NOT NULL' if known else ''} THEN 1 ELSE 0 END"
+            for code, runner in codes)))
+
+    src = plays if batting else plays.where(F.expr(IND.RUNNING_PLAY_SQL))
+    totals = [F.sum(c).alias(name) for name, c in IND.indicator_columns().items()] if batting else []
+    return src.groupBy(T.season_of(F.col("gameid")).alias("season")).agg(*totals, *[
+        credited(codes, known).alias(name)
+        for kind, codes in (("sb", IND.STOLEN_BASE_CODES), ("cs", IND.CAUGHT_STEALING_CODES))
+        for name, known in ((kind, True), (f"{kind}_rows", False))])
+
+
 def to_franchise(facts: DataFrame) -> DataFrame:
     """Roll facts keyed by raw code up to the franchise of the code."""
     sums = [c for c in facts.columns if c not in ("pid", "season", "code")]
@@ -148,8 +163,8 @@ def steal_season_totals(facts: DataFrame, kind: str) -> DataFrame:
 
 
 def stolen_base_season_totals(plays: DataFrame) -> DataFrame:
-    return steal_season_totals(player_facts(plays, batting=False), "sb")
+    return steal_season_totals(season_facts(plays, batting=False), "sb")
 
 
 def caught_stealing_season_totals(plays: DataFrame) -> DataFrame:
-    return steal_season_totals(player_facts(plays, batting=False), "cs")
+    return steal_season_totals(season_facts(plays, batting=False), "cs")

@@ -80,7 +80,7 @@ def scoring(game_logs: DataFrame) -> DataFrame:
 
 
 def season_sums(facts: DataFrame) -> DataFrame:
-    """Per season > 1900, from per-player facts in one aggregation: double
+    """Per season > 1900, from season or player facts in one aggregation: double
     plays and chances, plate appearances, the singles + walks + hit-by-pitch
     count that the steal rate divides by, and the league's stolen bases and
     caught stealing (NULL for a season without any such code)."""
@@ -100,7 +100,7 @@ def _steal_rate(sb="_sb", cs="_cs") -> F.Column:
 
 def league_wsb(plays: DataFrame, woba: DataFrame) -> DataFrame:
     """lgwsb per season > 1900: (sb runsb + cs runcs) / chances."""
-    sums = season_sums(FX.player_facts(plays))
+    sums = season_sums(FX.season_facts(plays))
     consts = bounded(woba.select("season", "runsb", "runcs"))
     return sums.join(consts, "season", "left").select("season", _steal_rate().alias("lgwsb"))
 
@@ -128,4 +128,4 @@ def league_of(facts: DataFrame, plays: DataFrame, game_logs: DataFrame,
 
 def season_league_constants(plays: DataFrame, game_logs: DataFrame,
                             woba: DataFrame) -> DataFrame:
-    return league_of(FX.player_facts(plays), plays, game_logs, woba)
+    return league_of(FX.season_facts(plays), plays, game_logs, woba)
