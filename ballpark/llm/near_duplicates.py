@@ -94,7 +94,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _compared(percent: int):
-    """Likely links between the outsiders and the members of a block, one for each component reached."""
+    """Links between the outsiders and the members of a block, one for each component reached.
+
+    Whole sets are compared, so the link that stands for a component is a true one.
+    """
     def run(table: pa.Table) -> pa.Table:
         ids, parts, outside = (table.column(c).to_numpy() for c in ("id", "component", "outside"))
         sets = table.column("shingles").combine_chunks()
@@ -111,21 +114,20 @@ def _compared(percent: int):
             has = np.zeros((len(ids), 4096), np.float32)
             has[owner[x:y], place[x:y] - begin] = 1
             common += has[rows] @ has[columns].T
-        common += 1  # hashes cut to 32 bits may hide one; the links are confirmed on whole sets
-        likely = 100 * common >= percent * (sizes[rows][:, None] + sizes[columns] - common)
-        r, c = np.nonzero(likely & (parts[rows][:, None] != parts[columns]))
+        common = common.astype(np.int64)
+        linked = 100 * common >= percent * (sizes[rows][:, None] + sizes[columns] - common)
+        r, c = np.nonzero(linked & (parts[rows][:, None] != parts[columns]))
         _, first = np.unique(np.stack([r, parts[columns][c]]), axis=1, return_index=True)
         return pa.table({"a": pa.array(ids[rows[r[first]]]), "b": pa.array(ids[columns[c[first]]])})
     return run
 
 
 def _across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Likely links between different components that share a bucket."""
+    """Links between different components that share a bucket."""
     sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"),
                                          F.max(F.struct("n", "component")).alias("main")).where("parts > 1"))
     members = (placed.join(mixed, "bucket").join(sets, "id")
-               .withColumn("shingles", F.transform("shingles", lambda s: F.shiftright(s, 32).cast("int")))
                .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
                .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -164,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     grouped = components(links)
     placed = cut_lineage(buckets.join(grouped, buckets.id == grouped.node, "left")
                          .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    more = _linked(_across(placed, sets, percent), sets, percent)
+    more = _across(placed, sets, percent)
     # These links tie whole components together, so only components are nodes now.
     joined = components(more.join(grouped.toDF("a", "of_a"), "a", "left").join(grouped.toDF("b", "of_b"), "b", "left")
                         .select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))).toDF("part", "whole")

@@ -12,13 +12,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ballpark.llm.contamination import benchmark_overlap, drop_contaminated
 from ballpark.llm.disclosure import disclosing_terms, find_personal_data, mask_personal_data
 from ballpark.llm.language_model import Hmm, ModelShape, log_likelihoods, score_language
-from ballpark.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from ballpark.llm.near_duplicates import _compared, drop_near_duplicates, near_duplicate_groups
 from ballpark.llm.packing import BatchShape, bucket_lengths, pack_batches
 from ballpark.llm.quality_classifier import learn, score_texts
 from ballpark.llm.quality_rules import keep_good, score_quality
@@ -92,6 +93,14 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs.unionByName(docs)).collect()) == sorted(set(group.values()))
 
 
+def test_a_close_text_does_not_hide_a_linked_one_of_its_component():
+    # Of ten shingles, the outsider shares eight with document 2 (0.67) and nine with document 3 (0.82).
+    sets = {1: range(10), 2: range(2, 12), 3: range(1, 11)}
+    block = pa.table({"id": [1, 2, 3], "component": [1, 2, 2], "outside": [True, False, False],
+                      "shingles": [[k << 33 for k in s] for s in sets.values()]})
+    assert _compared(80)(block).to_pylist() == [{"a": 1, "b": 3}]
+
+
 def test_benchmark_overlap(spark, docs):
     items = spark.createDataFrame([("long", " ".join(TEXTS[8].split()[35:60]).upper()), ("short", "One"), ("none", None), ("other", "q " * 12)],
                                   "item_id string, text string")
