@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.llm.expressions import NOT_GAP, ROW, bind, pack, total, unpack, words
-from ballpark.llm.storage import cut_lineage
+from ballpark.llm.storage import write_out
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -47,9 +47,6 @@ class QualityLimits:
     #: adds to the histograms of so many words: ``chance / sqrt(words)``.
     max_divergence: float = 0.4
     chance: float = 2.0
-    #: Languages with most documents that get a reference of their own; the
-    #: others, and documents without a language, share that of all documents.
-    languages: int = 64
 
 
 def _repeated_words(keys: Column) -> Column:
@@ -99,23 +96,22 @@ def _features(docs: DataFrame, text: str, lang: str) -> DataFrame:
     return _histograms(pack(docs, text).withColumn("lang", language).withColumn("words", words(F.col("text"))))
 
 
-def language_references(docs: DataFrame, limits: QualityLimits = QualityLimits(),
-                        text: str = "text", lang: str = "lang") -> DataFrame:
+def language_references(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Histograms summed over all documents of a language: ``lang``, ``characters``, ``common``.
 
-    At most ``limits.languages`` rows, those of most documents, and one row
-    for all documents together, whose language is null.
+    One row for every language, and one for all documents together, whose
+    language is null: documents without a language are held against it.
     """
     split = len(CHARACTER_CLASSES) + 1
     sums = {f"characters{k}": F.sum(F.col("characters")[k]) for k in range(split)}
     sums |= {f"common{k}": F.sum(F.col("common")[k]) for k in range(len(COMMON_WORDS) + 1)}
     names = list(sums)
     by_language = (_features(docs, text, lang).groupBy("lang")
-                   .agg(F.count(F.lit(1)).alias("documents"), *[c.alias(n) for n, c in sums.items()]))
-    by_language = cut_lineage(by_language)
-    largest = by_language.where("lang is not null").orderBy(F.desc("documents"), "lang").limit(limits.languages)
+                   .agg(*[c.alias(n) for n, c in sums.items()]))
+    # Stored as a table, its size tells Spark whether to broadcast it.
+    by_language = write_out(by_language, "languages")
     everything = by_language.agg(*[F.sum(n).alias(n) for n in names]).withColumn("lang", F.lit(None).cast("string"))
-    return largest.select("lang", *names).unionByName(everything).select(
+    return by_language.where("lang is not null").select("lang", *names).unionByName(everything).select(
         "lang", F.array(*names[:split]).alias("characters"), F.array(*names[split:]).alias("common"))
 
 
@@ -144,14 +140,14 @@ def score_quality(docs: DataFrame, limits: QualityLimits = QualityLimits(),
     as too short.  Repeated rows get the same verdict; an empty table gives an
     empty result.  Input columns with a result's name are replaced.
     """
-    references = language_references(docs, limits, text, lang)
+    references = language_references(docs, text, lang)
     own = references.where("lang is not null").select(
         "lang", F.col("characters").alias("own_characters"), F.col("common").alias("own_common"))
-    # One row: what the languages without a reference of their own are held against.
+    # One row: what documents without a language are held against.
     rest = references.where("lang is null").select("characters", "common").first()
     whole = {name: F.array(*[F.lit(x or 0).cast("long") for x in rest[name]]) for name in ("characters", "common")}
 
-    df = _features(docs, text, lang).join(F.broadcast(own), "lang", "left")
+    df = _features(docs, text, lang).join(own, "lang", "left")
     lines = F.filter(F.split("text", "\n"), lambda x: x.rlike(NOT_GAP))
     df = df.select(
         ROW,

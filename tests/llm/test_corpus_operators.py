@@ -65,6 +65,15 @@ def test_quality_counts(spark, docs):
     assert keep_good(docs.limit(0)).count() == 0
 
 
+def test_every_language_has_its_own_reference(spark):
+    # Many documents in 70 languages of plain letters, and one in a language of other letters; all words are made up.
+    rng = random.Random(4)
+    write = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(300))
+    rows = [(i, write("abcdefgh"), f"l{i % 70}") for i in range(140)] + [(900, write("\u1200\u1208\u1218\u1228\u1230\u1240"), "am")]
+    kept = score_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).where("kept")
+    assert {r.doc_id for r in kept.collect()} == {i for i, *_ in rows}
+
+
 def test_personal_data_and_disclosing_words(spark):
     # All addresses and numbers are made up.
     lines = [f"{a} meets zorro at jo@mail.example.org today" for a in ("ann", "bob", "cid", "dan")]
