@@ -104,7 +104,7 @@ def disclosing_terms(docs: DataFrame, limits: DisclosureLimits = DisclosureLimit
     ``min_lines`` different lines have evidence to judge words by.
     """
     lines = docs.select(F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("line"))
-    holding = (lines.where(F.col("line").rlike(r"[0-9]{3}|@"))
+    holding = (lines.where(F.col("line").rlike("[0-9]|@"))  # no kind does without
                .withColumn("values", F.array_distinct(F.transform(base_spans(F.col("line")), lambda s: s.value)))
                .where(F.size("values") > 0))
     # Copies of a line are one piece of evidence, but count as often as they occur.

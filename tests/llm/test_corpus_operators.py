@@ -90,6 +90,15 @@ def test_personal_data_and_disclosing_words(spark):
     assert "jo@mail" not in clean[0] and "zorro" not in clean[0] and clean[4] == texts[4]
 
 
+def test_words_disclose_values_without_three_digits_in_a_row(spark):
+    # The address and the number are made up.
+    values = {"10.0.0.12": "zorro", "+33 6 12 34 56 78": "quark"}
+    texts = [f"{who} saw {word} at {value} today" for value, word in values.items() for who in ("ann", "bob", "cid", "dan")]
+    texts += ["we met today at noon and saw nothing"] * 60
+    found = disclosing_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert set(values.items()) <= {tuple(r) for r in found.collect()}
+
+
 def test_near_duplicates(docs):
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for i, t in enumerate(TEXTS) if (w := (t or "").lower().split())}
     group = {i: i for i in range(len(TEXTS))}
