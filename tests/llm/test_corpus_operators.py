@@ -184,7 +184,7 @@ def test_likelihood_is_the_sum_over_all_paths():
 
 
 def test_language_scores(docs):
-    shape = ModelShape(states=2, own_classes=20, frequent=50, passes=2)
+    shape = ModelShape(states=2, frequent=50, passes=2)
     got = {r.doc_id: r for r in score_language(docs, F.col("doc_id") % 4 != 0, shape).collect()}
     tokens = {i: [*(t or "").lower().split(), None] for i, t in enumerate(TEXTS)}
     counts = Counter(w for i, ws in tokens.items() if i % 4 for w in ws)
@@ -195,6 +195,19 @@ def test_language_scores(docs):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_states_tell_rare_words_apart(spark):
+    # Two invented topics, each with rare words of one length; all words are equally frequent.
+    rng = random.Random(6)
+    topics = [[f"{t}{i:04}" for i in range(1500)] for t in "ab"]
+    rows = [(i, " ".join(rng.choices(topics[i % 2], k=100))) for i in range(600)]
+    rows += [(1000 + i, " ".join(rng.choices(topics[0], k=100))) for i in range(5)]
+    rows += [(2000 + i, " ".join(rng.choices(topics[0] + topics[1], k=100))) for i in range(5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = score_language(table, F.col("doc_id") < 1000, ModelShape(states=2, frequent=50, passes=12)).where("doc_id >= 1000").collect()
+    gain = {r.doc_id: r.score - r.base_score for r in got}
+    assert min(gain[1000 + i] for i in range(5)) > 10 + max(gain[2000 + i] for i in range(5))
+
+
 def test_repeated_passages(docs):
     seen, got = {}, {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
     for i, text in enumerate(TEXTS):
