@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.llm.contamination import benchmark_overlap
+from ballpark.llm.credentials import secret_report
 from ballpark.llm.disclosure import PATTERNS, find_personal_data
 from ballpark.llm.language_model import score_language
 from ballpark.llm.near_duplicates import near_duplicate_groups
@@ -100,3 +101,8 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 chance of every document under a language model that learns from six folds of seven."""
     held_out = fold(F.col("doc_id"), 7) == 2
     return score_language(read_documents(spark, folder), ~held_out).withColumn("held_out", held_out)
+
+
+def secrets_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets found in every document: counts by kind and all spans."""
+    return secret_report(read_documents(spark, folder))
