@@ -10,8 +10,8 @@ then parsed with Spark expressions:
 * values taken from file names (season, conference, simulation) come from
   the ``_metadata.file_name`` column of the file source.
 
-Each load is written by a single Spark write job, so the output committer
-publishes all of a load's files at job commit or none of them.
+Each load appears in its table in one step or not at all (see
+:mod:`ballpark.sources.loads`), and the same files are loaded once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from ballpark import schemas as S
 from ballpark.functions import teams as TM
-
+from ballpark.sources.folders import Folder
+from ballpark.sources.loads import publish
 
 
 def file_name() -> Column:
@@ -111,6 +112,24 @@ def read_teams(spark: SparkSession, folder: str, glob: str = "TEAM*") -> DataFra
     return parse_teams(_csv(spark, S.TEAMS_FILE, False, glob).csv(folder).select("*", "_metadata"))
 
 
+# --- game logs --------------------------------------------------------------
+
+def read_game_logs(spark: SparkSession, folder: str, glob: str = "GL*.TXT") -> DataFrame:
+    """Headerless game-log files ``GLyyyy.TXT``, one row per record, with ``season``.
+
+    Dates are written ``yyyymmdd``.  An empty field becomes NULL.
+    """
+    raw = _csv(spark, _text_schema([(f.name, None) for f in S.GAME_LOGS]), False, glob).csv(folder)
+    columns = []
+    for field in S.GAME_LOGS:
+        text = F.when(F.col(field.name) != "", F.col(field.name))
+        if isinstance(field.dataType, T.DateType):
+            text = F.regexp_replace(text, "^([0-9]{4})([0-9]{2})([0-9]{2})$", "$1-$2-$3")
+        parsed = text if isinstance(field.dataType, T.StringType) else parse_strict(text, field.dataType, field.name)
+        columns.append(parsed.alias(field.name))
+    return raw.select(*columns).withColumn("season", F.year("game_date"))
+
+
 # --- fielding export --------------------------------------------------------
 
 def read_defense(spark: SparkSession, path: str) -> DataFrame:
@@ -188,53 +207,61 @@ def quarantined_results(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("outcome") == "quarantined").select("file_name", "raw.*")
 
 
-# --- writing ----------------------------------------------------------------
+# --- loading ----------------------------------------------------------------
+
+#: Rows of one player lie together within a season, and files tell which players
+#: they can't hold, so that a look at one player reads little.
+PLAYS_LAYOUT = {
+    "partition_by": ["season"], "sort_by": ["batterid", "gameid"],
+    "options": {"parquet.bloom.filter.enabled#batterid": "true",
+                "parquet.bloom.filter.expected.ndv#batterid": "5000"},
+}
+GAME_LOGS_LAYOUT = {"partition_by": ["season"], "sort_by": ["game_date", "home_team", "game_num"]}
+
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "append") -> None:
-    """Write ``df`` to the Parquet table at ``path`` in one job (one commit).
+def _load(rows: DataFrame, source: str, table: str, load: str | None, glob: str = "*", **layout) -> bool:
+    """Publish the rows read from ``source``; the same files are never loaded twice.
 
-    Rows of a partition are brought together first, in pieces of even size, so
-    that each partition gets few files.
+    ``load`` names the load; by default the names, sizes and dates of its files do.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    return publish(rows, table, load or f"files-{Folder(rows.sparkSession, source).fingerprint(glob)}", **layout)
 
 
-def load_plays(spark: SparkSession, folder: str, table: str) -> None:
+def load_plays(spark: SparkSession, folder: str, table: str, load: str | None = None) -> bool:
     """Load every .BEV file of ``folder`` into the plays table, partitioned by season."""
-    write_table(read_plays(spark, folder), table, ["season"])
+    return _load(read_plays(spark, folder), folder, table, load, "*.BEV", **PLAYS_LAYOUT)
+
+
+def load_rosters(spark: SparkSession, folder: str, table: str, load: str | None = None) -> bool:
+    return _load(read_rosters(spark, folder), folder, table, load, "*.ROS")
 
 
-def load_rosters(spark: SparkSession, folder: str, table: str) -> None:
-    write_table(read_rosters(spark, folder), table)
+def load_teams(spark: SparkSession, folder: str, table: str, load: str | None = None) -> bool:
+    return _load(read_teams(spark, folder), folder, table, load, "TEAM*")
 
 
-def load_teams(spark: SparkSession, folder: str, table: str) -> None:
-    write_table(read_teams(spark, folder), table)
+def load_game_logs(spark: SparkSession, folder: str, table: str, load: str | None = None) -> bool:
+    """Load every GLyyyy.TXT file into the game-log table: a partition for each season, in order of dates."""
+    return _load(read_game_logs(spark, folder), folder, table, load, "GL*.TXT", **GAME_LOGS_LAYOUT)
 
 
-def load_defense(spark: SparkSession, path: str, table: str) -> None:
-    write_table(read_defense(spark, path), table)
+def load_defense(spark: SparkSession, path: str, table: str, load: str | None = None) -> bool:
+    return _load(read_defense(spark, path), path, table, load)
 
 
-def load_schedules(spark: SparkSession, folder: str, table: str) -> None:
-    write_table(read_schedules(spark, folder), table)
+def load_schedules(spark: SparkSession, folder: str, table: str, load: str | None = None) -> bool:
+    return _load(read_schedules(spark, folder), folder, table, load)
 
 
-def load_standings(spark: SparkSession, path: str, table: str) -> None:
-    write_table(read_standings(spark, path), table)
+def load_standings(spark: SparkSession, path: str, table: str, load: str | None = None) -> bool:
+    return _load(read_standings(spark, path), path, table, load)
 
 
-def load_rank_changes(spark: SparkSession, path: str, table: str) -> None:
-    write_table(read_rank_changes(spark, path), table)
+def load_rank_changes(spark: SparkSession, path: str, table: str, load: str | None = None) -> bool:
+    return _load(read_rank_changes(spark, path), path, table, load)
 
 
-def load_results(spark: SparkSession, folder: str, table: str) -> None:
-    """Write parsed and quarantined lines together, partitioned by ``outcome``
-    (one write job, so both outputs commit together)."""
-    write_table(read_results(spark, folder), table, ["outcome"])
+def load_results(spark: SparkSession, folder: str, table: str, load: str | None = None) -> bool:
+    """Load parsed and quarantined lines together, partitioned by ``outcome``
+    (one load, so both appear together)."""
+    return _load(read_results(spark, folder), folder, table, load, partition_by=["outcome"])

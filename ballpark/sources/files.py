@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballpark.sources.folders import Folder
+from ballpark.sources.loads import LOAD, partitions, publish, read_loads
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,15 +31,15 @@ def pending_event_files(files: DataFrame, raw_suffixes=("EVA", "EVN"),
     return raw.join(converted, "_stem", "left_anti").select("file_name")
 
 
-def append_by_name(batch: DataFrame, table: str) -> None:
-    """Append ``batch`` to the Parquet table at ``table``, matching columns by name.
+def append_by_name(batch: DataFrame, table: str, load: str | None = None) -> bool:
+    """Add ``batch`` to the table at ``table`` as one load, matching columns by name.
 
     The batch must carry exactly the table's columns (in any order) with the
-    same types; otherwise it is rejected before anything is written.  The
-    rows are written by one job, so they are committed together or not at all.
+    same types; otherwise it is rejected before anything is written.  False means that the
+    table has the load named ``load`` already.
     """
-    spark = batch.sparkSession
-    target = spark.read.parquet(table).schema
+    target = read_loads(batch.sparkSession, table).schema
+    batch = batch.drop(LOAD)
     want = {f.name: f.dataType for f in target.fields}
     have = {f.name: f.dataType for f in batch.schema.fields}
     missing, extra = sorted(set(want) - set(have)), sorted(set(have) - set(want))
@@ -47,4 +48,5 @@ def append_by_name(batch: DataFrame, table: str) -> None:
     mismatched = sorted(n for n in want if want[n] != have[n])
     if mismatched:
         raise ValueError(f"batch column types differ from {table}: {mismatched}")
-    batch.select(*[f.name for f in target.fields]).write.mode("append").parquet(table)
+    rows = batch.select(*[f.name for f in target.fields])
+    return publish(rows, table, load, partition_by=partitions(batch.sparkSession, table))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 from fnmatch import fnmatchcase
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -11,6 +13,7 @@ class Folder:
     """One folder, reached through Hadoop's file systems like Spark's own reads."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self.root = self._path(path)
         self._fs = self.root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -25,24 +28,42 @@ class Folder:
         found = [s.getPath().getName() for s in self._fs.listStatus(self.root) if s.isFile()]
         return sorted(n for n in found if fnmatchcase(n, pattern))
 
-    def data_files(self) -> list[str]:
-        """Paths, below the folder, of all data files in it and its partitions."""
-        found, base = [], self._fs.makeQualified(self.root).toString().rstrip("/") + "/"
-        files = self._fs.listFiles(self.root, True)
-        while files.hasNext():
-            path = files.next().getPath()
-            if not path.getName().startswith(("_", ".")):
-                found.append(path.toString().removeprefix(base))
-        return sorted(found)
-
-    def move(self, name: str, target: str) -> bool:
-        """Move a file below this folder to the same place below ``target``; False if one is there."""
-        new = self._path(f"{target.rstrip('/')}/{name}")
+    def folders(self) -> list[str]:
+        """Names of the folders that lie directly in this one."""
+        if not self.exists():
+            return []
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(self.root) if s.isDirectory())
+
+    def data_names(self) -> list[str]:
+        """Names of the files in the folder that Spark would read."""
+        return [n for n in self.names() if not n.startswith(("_", "."))]
+
+    def fingerprint(self, pattern: str = "*") -> str:
+        """A digest of the names, sizes and dates of the files, to know a delivery again."""
+        found = sorted((s.getPath().getName(), s.getLen(), s.getModificationTime())
+                       for s in self._fs.listStatus(self.root) if s.isFile())
+        return hashlib.sha256(repr([f for f in found if fnmatchcase(f[0], pattern)]).encode()).hexdigest()[:32]
+
+    def make(self) -> None:
+        self._fs.mkdirs(self.root)
+
+    def move(self, name: str, target: str, new_name: str | None = None) -> bool:
+        """Move a file below this folder to ``target``, by default to the same place there; False if one is there."""
+        new = self._path(f"{target.rstrip('/')}/{new_name or name}")
         self._fs.mkdirs(new.getParent())
         return not self._fs.exists(new) and self._fs.rename(self._path(self.root, name), new)
 
-    def rename(self, target: str) -> None:
-        new = self._path(target)
+    def rename(self, target: str) -> bool:
+        """Give this folder another path in one step; False if something is there already."""
+        java, new = self._spark.sparkContext._gateway, self._path(target)
         self._fs.mkdirs(new.getParent())
-        if not self._fs.rename(self.root, new):
-            raise OSError(f"{self.root.toString()} could not be renamed to {target}")
+        hadoop = java.jvm.org.apache.hadoop.fs
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._spark._jsc.hadoopConfiguration())
+        try:
+            context.rename(self._fs.makeQualified(self.root), self._fs.makeQualified(new),
+                           java.new_array(getattr(hadoop, "Options$Rename"), 0))
+        except Py4JJavaError:
+            if self._fs.exists(new):
+                return False
+            raise
+        return True

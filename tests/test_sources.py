@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ballpark.sources import csv_loads as L
 from ballpark.sources import files as FS
+from ballpark.sources.folders import Folder
+from ballpark.sources.loads import loads, publish, read_loads
 from ballpark.streaming.incremental import add_batch, run_incremental_load
 
 
@@ -107,13 +109,18 @@ def test_pending_event_files(spark):
 
 def test_append_by_name(spark):
     table = os.path.join(tempfile.mkdtemp(), "t")
-    spark.createDataFrame([(1, "a")], "id int, name string").write.parquet(table)
+    publish(spark.createDataFrame([(1, "a")], "id int, name string"), table)
     FS.append_by_name(spark.createDataFrame([("b", 2)], "name string, id int"), table)
     with pytest.raises(ValueError):
         FS.append_by_name(spark.createDataFrame([("c", 3, 1)], "name string, id int, x int"),
                           table)
     rows = sorted((r.id, r.name) for r in spark.read.parquet(table).collect())
     assert rows == [(1, "a"), (2, "b")]
+    plain = os.path.join(tempfile.mkdtemp(), "t")
+    spark.range(3).write.parquet(plain)
+    with pytest.raises(Exception):  # a folder without loads is left as it is
+        FS.append_by_name(spark.range(1), plain)
+    assert spark.read.parquet(plain).count() == 3
 
 
 def test_incremental_load_takes_each_file_once(spark):
@@ -166,3 +173,58 @@ def test_listing_holds_empty_files(spark):
     for name in ("1992NYA.EVA", "1992BOS.EVA", "1992BOS.BEV"):
         _write(d, name, "")
     assert [r.file_name for r in FS.pending_event_files(FS.list_files(spark, d)).collect()] == ["1992NYA.EVA"]
+
+
+def test_a_load_appears_whole_or_not_at_all_and_once(spark):
+    base = tempfile.mkdtemp()
+    inbox, table = os.path.join(base, "inbox"), os.path.join(base, "plays")
+    _write(inbox, "1992NYA.BEV", _play() + _play())
+    assert L.load_plays(spark, inbox, table)
+    _write(inbox, "1993BOS.BEV", _play(gameid="BOS199305010") + _play(gameid="BOS199405010", inning="one"))
+    with pytest.raises(Exception):  # stopped half-way: good rows were written by then
+        L.load_plays(spark, inbox, table)
+    assert read_loads(spark, table).count() == 2 and len(loads(spark, table)) == 1
+    _write(inbox, "1993BOS.BEV", _play(gameid="BOS199305010"))
+    os.remove(os.path.join(inbox, "1992NYA.BEV"))
+    assert L.load_plays(spark, inbox, table)
+    assert not L.load_plays(spark, inbox, table)  # the same files again
+    assert sorted(r.season for r in read_loads(spark, table).collect()) == [1992, 1992, 1993]
+    FS.append_by_name(read_loads(spark, table).where("season = 1993"), table)
+    assert read_loads(spark, table).where("season = 1993").count() == 2
+    with pytest.raises(ValueError):
+        publish(spark.range(1), table, "007")
+
+
+def test_two_writers_of_one_load_add_it_once(spark, monkeypatch):
+    table = os.path.join(tempfile.mkdtemp(), "t")
+    with monkeypatch.context() as m:
+        real = Folder.exists
+        m.setattr(Folder, "exists", lambda self: False if "load=" in self.root.toString() else real(self))
+        assert publish(spark.range(5), table, "monday")  # neither sees the other's load before it writes
+        assert not publish(spark.range(5), table, "monday")
+    assert read_loads(spark, table).count() == 5
+
+
+def test_looking_at_one_player_skips_row_groups(spark):
+    table = os.path.join(tempfile.mkdtemp(), "plays")
+    rows = spark.range(60_000).selectExpr("concat('player', lpad(id % 3000, 4, '0')) AS batterid", "concat('NYA199204', id) AS gameid",
+                                          "repeat(sha2(cast(id AS string), 256), 2) AS eventcode", "1992 AS season")
+    layout = {**L.PLAYS_LAYOUT, "options": {**L.PLAYS_LAYOUT["options"], "parquet.block.size": "1000000"}}
+    publish(rows, table, **layout)
+    one = read_loads(spark, table).where("batterid = 'player1234'")
+    assert one.count() == 20
+    scanned = one._jdf.queryExecution().executedPlan().collectLeaves()
+    one.collect()
+    assert 20 <= scanned.head().metrics().apply("numOutputRows").value() < 20_000
+
+
+def test_game_logs(spark):
+    d = tempfile.mkdtemp()
+    line = '19920410,0,Fri,BOS,AL,1,NYA,AL,1,3,4,54,D,"a, b",NYC16,,180\n'  # made up
+    _write(d, "GL1992.TXT", line + line)
+    _write(d, "GL1993.TXT", line.replace("19920410", "19930410").replace("54", "") + "\n")
+    table = os.path.join(tempfile.mkdtemp(), "games")
+    L.load_game_logs(spark, d, table)
+    rows = sorted(read_loads(spark, table).collect())
+    assert [(str(r.game_date), r.length_of_game_outs, r.completion_info, r.attendance, r.season) for r in rows] == [
+        ("1992-04-10", 54, "a, b", None, 1992)] * 2 + [("1993-04-10", None, "a, b", None, 1993)]
