@@ -2,7 +2,8 @@
 
 Each job reads the tables it needs from ``folder`` (one Parquet dataset per
 table, see :mod:`ballpark.sources.tables`) and returns the result as a lazy
-DataFrame; nothing is collected.
+DataFrame; nothing is collected.  Instead of a folder, jobs also take the tables of a
+catalog (:class:`ballpark.sources.named.NamedTables`).
 """
 
 from __future__ import annotations
@@ -14,14 +15,15 @@ from ballpark.operators.joins import bounded
 from ballpark.operators.rank import best_in_group, rank_in_group
 from ballpark.plans import (codes, expectancy, facts, games, league, matchups, one_and_done, pitching,
                             simulations, value)
+from ballpark.sources.named import NamedTables
 from ballpark.sources.tables import Tables, plays_of_season
 
 DEFAULT_SEASON = 1992
 DEFAULT_SINCE = "2024-02-01"
 
 
-def _t(spark: SparkSession, folder: str) -> Tables:
-    return Tables(spark, folder)
+def _t(spark: SparkSession, folder: str | NamedTables) -> Tables | NamedTables:
+    return Tables(spark, folder) if isinstance(folder, str) else folder
 
 
 # --- codes -----------------------------------------------------------------
@@ -83,8 +85,14 @@ def top_located_matchups(spark, folder, k: int = 50) -> DataFrame:
 
 
 def games_since(spark, folder, since: str = DEFAULT_SINCE) -> DataFrame:
-    """Game logs of games strictly after ``since`` (the filter reaches the scan)."""
-    return _t(spark, folder).game_logs.where(F.col("game_date") > F.lit(since).cast("date"))
+    """Game logs of games strictly after ``since`` (the filter reaches the scan).
+
+    Of a loaded game-log table only the seasons from that of ``since`` on are read.
+    """
+    games, day = _t(spark, folder).game_logs, F.lit(since).cast("date")
+    if "season" in games.columns:
+        games = games.where(F.col("season") >= F.year(day)).drop("season")
+    return games.where(F.col("game_date") > day)
 
 
 # --- per-play facts --------------------------------------------------------
@@ -329,10 +337,6 @@ def best_war_by_franchise(spark, folder) -> DataFrame:
     return best.select("batterid", "lastname", "firstname", "team", "yr", "war", "war_rank")
 
 
-__all__ = [name for name in dir() if not name.startswith("_")
-           and name not in ("DataFrame", "SparkSession", "F")]
-
-
 # --- run values of plays, whole games, pitchers, simulations ----------------
 
 def run_expectancy(spark, folder) -> DataFrame:
