@@ -318,14 +318,9 @@ def player_war_drilldown(spark, folder, player: str | None = None,
 
 # --- wins above replacement of one-and-done seasons -------------------------
 
-def _ood_value(spark, folder) -> value.OneAndDoneValue:
-    t = _t(spark, folder)
-    return value.OneAndDoneValue(t.plays, t.rosters, t.defense, t.team_franchise, t.game_logs,
-                                 t.woba_constants)
-
-
 def war(spark, folder) -> DataFrame:
-    return _ood_value(spark, folder).war()
+    t = _t(spark, folder)
+    return value.one_and_done_war(t.plays, t.rosters, t.defense, t.team_franchise, t.game_logs, t.woba_constants)
 
 
 def war_ranks(spark, folder) -> DataFrame:

@@ -105,19 +105,21 @@ def league_wsb(plays: DataFrame, woba: DataFrame) -> DataFrame:
     return sums.join(consts, "season", "left").select("season", _steal_rate().alias("lgwsb"))
 
 
+WEIGHTS = ("woba", "wobascale", "wbb", "whbp", "w1b", "w2b", "w3b", "whr", "runsb", "runcs")
+LEAGUE_COLUMNS = ("season", "lggdp", "lggdpo", "lgrpo", "rpw", "lgwsb", "lgg", "lgpa", "woba", "wobascale", "runsb", "runcs")
+
+
 def league_table(sums: DataFrame, games: DataFrame, game_logs: DataFrame,
                  woba: DataFrame) -> DataFrame:
-    """All league values per season of ``sums`` (see :func:`season_sums`).
+    """All league values and run weights per season of ``sums`` (see :func:`season_sums`).
 
     Besides the sums there are three one-row-per-season inputs (games,
     scoring, constants), all broadcast.
     """
-    consts = woba.select("season", "woba", "wobascale", "runsb", "runcs")
     j = (sums.join(bounded(scoring(game_logs)), "season", "left")
          .join(bounded(games), "season", "left")
-         .join(bounded(consts), "season", "left"))
-    return j.select("season", "lggdp", "lggdpo", "lgrpo", "rpw", _steal_rate().alias("lgwsb"),
-                    "lgg", "lgpa", "woba", "wobascale", "runsb", "runcs")
+         .join(bounded(woba.select("season", *WEIGHTS)), "season", "left"))
+    return j.withColumn("lgwsb", _steal_rate())
 
 
 def league_of(facts: DataFrame, plays: DataFrame, game_logs: DataFrame,
@@ -128,4 +130,4 @@ def league_of(facts: DataFrame, plays: DataFrame, game_logs: DataFrame,
 
 def season_league_constants(plays: DataFrame, game_logs: DataFrame,
                             woba: DataFrame) -> DataFrame:
-    return league_of(FX.season_facts(plays), plays, game_logs, woba)
+    return league_of(FX.season_facts(plays), plays, game_logs, woba).select(*LEAGUE_COLUMNS)
