@@ -169,7 +169,7 @@ def one_and_done_keys(spark, folder) -> DataFrame:
 
 def one_and_done_plays(spark, folder) -> DataFrame:
     t = _t(spark, folder)
-    return one_and_done.one_and_done_plays(t.plays, one_and_done.one_and_done_keys(t.rosters))
+    return one_and_done.one_and_done_plays(t.plays, one_and_done.one_and_done_keys(t.rosters, stored=True))
 
 
 def _ood(spark, folder, batting=True, running=True) -> one_and_done.OneAndDone:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ballpark.operators.joins import bounded
 from ballpark.operators.materialize import can_materialize, materialize
 
 
@@ -23,12 +24,18 @@ def best_in_group(df: DataFrame, by: list[str], value: str, out: str,
                   nulls_first: bool = True) -> DataFrame:
     """Rows of rank 1 within each group, all ties kept.
 
-    Planned as a window with a group limit: each map task keeps only its own
-    rank-1 rows per group before the shuffle, so a large group never travels
-    whole to one task.
+    The best value of each group comes from a partial aggregation, one row per task and
+    group, and is then broadcast to the rows.  No group, and no tie of whatever size, is
+    brought to one task.  ``by`` must have few different values, such as franchises.
+    The input is stored once, as it is read twice.
     """
-    w = Window.partitionBy(*by).orderBy(_order(value, nulls_first))
-    return df.withColumn(out, F.rank().over(w)).filter(F.col(out) == 1)
+    df = materialize(df)
+    top = F.max(value)
+    if nulls_first:
+        top = F.when(F.count(F.when(F.col(value).isNull(), 1)) == 0, top)
+    best = df.groupBy(*[F.col(c).alias(f"_best_{c}") for c in by]).agg(top.alias("_best"))
+    same = [F.col(c).eqNullSafe(F.col(f"_best_{c}")) for c in by] + [F.col(value).eqNullSafe(F.col("_best"))]
+    return df.join(bounded(best), same).select(*df.columns, F.lit(1).alias(out))
 
 
 def rank_in_group(df: DataFrame, by: list[str], value: str, out: str,

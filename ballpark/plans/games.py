@@ -14,7 +14,8 @@ def game_audit(plays: DataFrame, game_logs: DataFrame) -> DataFrame:
     def reached(score: str, batting: str):
         return F.max(F.expr(f"{score} + CASE WHEN {batting} THEN {RUNS_SQL} ELSE 0 END"))
 
-    played = (plays.groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("_copies")).groupBy("gameid")
+    # Dealt by game once: copies of a play lie in the same game.
+    played = (plays.repartition("gameid").groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("_copies")).groupBy("gameid")
               .agg(F.sum("_copies").alias("play_rows"), F.sum(F.col("_copies") - 1).alias("repeated_rows"),
                    reached("visscore", "battingteam = 0").alias("visitor_runs"),
                    reached("homescore", "battingteam != 0").alias("home_runs")))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ballpark.functions import metrics as M
 from ballpark.functions import teams as T
+from ballpark.operators.materialize import materialize
 from ballpark.operators.rank import best_in_group, rank_in_group
 from ballpark.plans import facts as FX
 
@@ -26,19 +27,22 @@ EXCLUDED_TEAMS = ("BLF", "BRF", "SLF", "PTF")
 EXCLUDED_NAMES = ("DanVogelbach",)
 
 
-def one_and_done(rosters: DataFrame) -> DataFrame:
+def one_and_done(rosters: DataFrame, stored: bool = False) -> DataFrame:
     """Roster rows that are the only row of their player and franchise.
 
     The count runs over the whole table (repeated rows count twice, excluded
     teams included); the exclusions then apply to that single row.  A kept
     group holds exactly one row, so its fields are the group's maxima: one
-    aggregation with map-side combining, no join back and no window.
+    aggregation with map-side combining, no join back and no window.  ``stored`` writes
+    the groups out, so that Spark can filter plays by them before it shuffles plays.
     """
     fr = T.franchise("team").alias("_franchise")
     groups = rosters.groupBy("playerid", fr).agg(
         F.count(F.lit(1)).alias("_n"), F.max("lastname").alias("lastname"),
         F.max("firstname").alias("firstname"), F.max("team").alias("_team"),
         F.max("year").alias("_year"))
+    if stored:
+        groups = materialize(groups)
     name = F.concat(F.col("firstname"), F.col("lastname"))
     kept = groups.where((F.col("_n") == 1)
                         & ~F.col("_team").isin(*EXCLUDED_TEAMS)
@@ -47,9 +51,9 @@ def one_and_done(rosters: DataFrame) -> DataFrame:
                        "_year")
 
 
-def one_and_done_keys(rosters: DataFrame) -> DataFrame:
+def one_and_done_keys(rosters: DataFrame, stored: bool = False) -> DataFrame:
     """One-and-done rows with their season and the key ``playerid || team``."""
-    ood = one_and_done(rosters)
+    ood = one_and_done(rosters, stored)
     return ood.select("playerid", "lastname", "firstname", "team",
                       F.col("_year").alias("yr"),
                       F.concat(F.col("playerid"), F.col("team")).alias("pkey"))
@@ -63,10 +67,14 @@ def _pkeys(keys: DataFrame) -> DataFrame:
 
 
 def one_and_done_plays(plays: DataFrame, keys: DataFrame) -> DataFrame:
-    """Plays batted by a one-and-done player for the key's raw team code."""
+    """Plays batted by a one-and-done player for the key's raw team code.
+
+    Where the keys are too many to broadcast, Spark builds a Bloom filter of them, if they are
+    stored, and shuffles only the plays that pass it.
+    """
     code = T.batting_code(F.col("battingteam"), F.col("visitingteam"), F.col("gameid"))
     src = plays.select("gameid", "batterid", code.alias("batting_code"), "eventtype", "eventcode")
-    matched = src.join(_pkeys(keys), F.concat(F.col("batterid"), F.col("batting_code"))
+    matched = src.join(keys.select("pkey"), F.concat(F.col("batterid"), F.col("batting_code"))
                        == F.col("pkey"), "left_semi")
     return matched.select("gameid", "batterid", "batting_code",
                           T.season_of(F.col("gameid")).alias("season"), "eventtype", "eventcode")

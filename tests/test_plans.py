@@ -68,3 +68,42 @@ def test_declared_schemas_match_the_stored_tables(spark, sf001, name):
     stored = spark.read.parquet(table_path(sf001, name)).schema
     assert [(f.name, f.dataType) for f in stored] == \
         [(f.name, f.dataType) for f in TABLE_SCHEMAS[name]]
+
+
+def _scans(plan: str) -> set[str]:
+    """Columns of plays that any scan of a plan reads."""
+    return {c.split(":")[0] for s in re.findall(r"plays\.parquet.*?ReadSchema: struct<([^>]*)>", plan, re.S) for c in s.split(",")}
+
+
+def test_batting_runs_read_no_event_codes(spark, sf001):
+    columns = _scans(_plan(jobs.wraa(spark, sf001)))
+    assert "batterid" in columns and not columns & {"eventcode", "runnerid1st", "runnerid2nd", "outs"}
+
+
+def test_only_likely_plays_are_shuffled(spark, sf001):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0"}  # these tables are small
+    every = jobs.one_and_done_plays(spark, sf001).count()
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = jobs.one_and_done_plays(spark, sf001)
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        passed = df._jdf.queryExecution().optimizedPlan().children().apply(0)
+        shuffled = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, passed).count()
+        assert df.count() == every
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert "might_contain" in plan
+    assert every <= shuffled < 1.05 * every < jobs.play_indicators(spark, sf001).count()
+
+
+def test_war_joins_once_per_input(spark, sf001):
+    plan = _plan(jobs.war(spark, sf001)).split("== Initial Plan ==")[0]
+    assert len(re.findall("HashJoin|SortMergeJoin", plan)) <= 12
+
+
+def test_game_audit_shuffles_plays_once(spark, sf001):
+    plan = _plan(jobs.game_audit(spark, sf001)).split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 2  # plays and game logs

@@ -47,7 +47,11 @@ def test_best_in_group_keeps_ties_and_ranks_null_first(spark):
     assert best == [2, 4, 5]
 
 
-def test_best_in_group_plans_a_group_limit(spark):
-    df = _frame(spark, n=100)
-    plan = best_in_group(df, ["team"], "v", "r")._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+def test_a_large_tie_stays_spread_over_tasks(spark):
+    # invented rows: 100,000 tied NULLs of one team
+    df = spark.range(100_000).selectExpr("id", "'HOT' AS team", "CAST(NULL AS DOUBLE) AS v").repartition(8)
+    df = df.unionByName(spark.range(3).selectExpr("-id AS id", "'HOT' AS team", "1.0D AS v"))
+    best = best_in_group(df, ["team"], "v", "r")
+    tasks = best.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(t["count"] for t in tasks) == 100_000 and max(t["count"] for t in tasks) < 20_000
+    assert best.columns == ["id", "team", "v", "r"] and best.agg(F.countDistinct("id")).first()[0] == 100_000
