@@ -138,6 +138,15 @@ def read_defense(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*typed(raw, S.DEFENSE_FIELDS))
 
 
+# --- season constants -------------------------------------------------------
+
+def read_constants(spark: SparkSession, path: str) -> DataFrame:
+    """Published run weights per season (header line, 14 columns)."""
+    fields = [(f.name, f.dataType) for f in S.WOBA_CONSTANTS]
+    raw = _csv(spark, _text_schema(fields), True, None).csv(path)
+    return raw.select(*typed(raw, fields))
+
+
 # --- season simulations -----------------------------------------------------
 
 def read_schedules(spark: SparkSession, folder: str, glob: str = "*.csv") -> DataFrame:
