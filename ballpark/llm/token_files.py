@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ FILE_OPTIONS = {
 }
 #: Pieces of text whose ids each Python worker remembers.
 REMEMBERED = 500_000
-_ROWS = 256
+#: Most texts, and most of their bytes, that are encoded at once.
+_ROWS, _BYTES = 4096, 16 << 20
 
 #: Between two words that one space parts, tokens never cross, so that both sides
 #: can be encoded on their own.
@@ -53,20 +55,48 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian 32-bit numbers."""
-        firsts, others = [], []
-        for text in texts:
-            parts = text.split(" ")
-            if "" in parts or list(map(str.strip, parts)) != parts:  # more than one space somewhere
-                parts = _PIECES.split(text)
-            firsts.append(parts[0])
-            others.append(parts[1:])
+    def _ids(self, firsts: pa.Array, parts: pa.ListArray, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """All texts' ids, and how many each has, from the first piece and all pieces of each text."""
+        coded, first = parts.flatten().dictionary_encode(), firsts.dictionary_encode()
+        pieces = coded.dictionary.to_pylist()
         if len(self._known) > REMEMBERED:
             self._known.clear()
-        new = list(set().union(*others).difference(self._known))
+        new = [p for p in pieces if p not in self._known]
         self._known.update(zip(new, self._encode([" " + p for p in new])))
-        return [first + b"".join(map(self._known.__getitem__, rest)) for first, rest in zip(self._encode(firsts), others)]
+        ids = [*map(self._known.__getitem__, pieces), *self._encode(first.dictionary.to_pylist()), np.array([end], "<u4").tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        places = np.cumsum(sizes) - sizes
+        # The pieces of each text in turn, and its end, as places in the list of different ones.
+        n = parts.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        begins = np.cumsum(n) - n
+        order = coded.indices.to_numpy().astype(np.int64)
+        order[begins] = len(pieces) + first.indices.to_numpy()
+        order = np.insert(order, begins + n, len(ids) - 1)
+        long = sizes[order]
+        from_ = np.repeat(places[order] - (np.cumsum(long) - long), long)
+        flat = np.frombuffer(b"".join(ids), "<i4")[from_ + np.arange(len(from_))]
+        return flat, np.add.reduceat(long, begins + np.arange(len(n))) if len(n) else n
+
+    def __call__(self, texts: pa.Array, end: int) -> pa.ListArray:
+        """The ids of each text, with ``end`` behind them."""
+        parts = pc.split_pattern(texts, " ")
+        coded = parts.flatten().dictionary_encode()
+        # More than one space somewhere: such texts are split with care.
+        odd = np.array([p.strip() != p or not p for p in coded.dictionary.to_pylist()], bool)[coded.indices.to_numpy()]
+        n = parts.value_lengths().to_numpy(zero_copy_only=False)
+        careful = np.add.reduceat(odd, np.cumsum(n) - n) > 0 if len(n) else np.zeros(0, bool)
+        lists, rows = [], []
+        for these, split in ((~careful, lambda at: parts.take(at)),
+                             (careful, lambda at: pa.array([_PIECES.split(t) for t in texts.take(at).to_pylist()], pa.list_(pa.string())))):
+            at = np.flatnonzero(these)
+            if len(at):
+                pieces = split(pa.array(at))
+                flat, counts = self._ids(pc.list_element(pieces, 0), pieces, end)
+                lists.append(pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(flat)))
+                rows.append(at)
+        if len(lists) == 1:
+            return lists[0]
+        return pa.concat_arrays(lists).take(pa.array(np.argsort(np.concatenate(rows)))) if lists else pa.array([], pa.list_(pa.int32()))
 
 
 @lru_cache(1)
@@ -79,16 +109,16 @@ def _encode(definition, end: int):
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task for each core
         encoder = _encoder(definition.value)
-        last = np.array([end], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(at, _ROWS)
-                ids = [x + last for x in encoder([t or "" for t in part.column(1).to_pylist()])]
-                counts = np.array([len(x) // 4 for x in ids], np.int64)
-                flat = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts), pa.ListArray.from_arrays(offsets, flat)],
-                                                 ["key", "n_tokens", "ids"])
+            at = 0
+            while at < batch.num_rows:
+                rows = min(_ROWS, batch.num_rows - at)
+                while rows > 1 and batch.column(1).slice(at, rows).nbytes > _BYTES:
+                    rows //= 2
+                part = batch.slice(at, rows)
+                ids = encoder(pc.fill_null(part.column(1), ""), end)
+                yield pa.RecordBatch.from_arrays([part.column(0), ids.value_lengths().cast(pa.int64()), ids], ["key", "n_tokens", "ids"])
+                at += rows
     return run
 
 

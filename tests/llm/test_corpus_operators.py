@@ -25,7 +25,7 @@ from ballpark.llm.quality_classifier import learn, score_texts
 from ballpark.llm.quality_rules import keep_good, score_quality
 from ballpark.llm.recompression import remove_repeated_passages
 from ballpark.llm.suffixes import merged, remove_repeated_strings
-from ballpark.llm.token_files import token_index, write_tokens
+from ballpark.llm.token_files import Encoder, token_index, write_tokens
 
 SCHEMA = "doc_id long, text string, lang string, n_words string"  # a column named like a result
 
@@ -156,6 +156,24 @@ def test_batches_hold_every_token_once(docs):
     assert all(r.n_tokens <= r.bucket and (r.slot + 1) * r.bucket <= 256 for r in rows)
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer definition")
+def test_ids_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    rng = random.Random(7)
+    parts = ["it's", "WE'LL", "don", "'t", "123", "4567", " ", " ", " ", "  ", "\t", "\n", "\u00a0", "\u2003", "\r\n", "\x85", "\U0001F600", "\u00e9t\u00e9",
+             "<|endoftext|>", "<|", "|>", ",", "...", "word", "\u4e2d\u6587", "e\u0301", "\x1f", "\u200b"]
+    texts = ["", " ", "  ", "a", " a", "a ", "a b", "a  b", "\n a"] + ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(3000)]
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert encoder(pa.array(texts), 2).to_pylist() == want
+    assert encoder(pa.array(texts[::-1]), 2).to_pylist() == want[::-1]  # now from memory
+    assert encoder(pa.array(["x y", "z"]), 2).to_pylist() == [[*tokenizer.encode(t).ids, 2] for t in ("x y", "z")]
+    assert encoder(pa.array([], pa.string()), 2).to_pylist() == []
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer definition")
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
