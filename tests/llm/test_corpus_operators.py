@@ -167,11 +167,9 @@ def test_ids_equal_those_of_whole_texts():
              "<|endoftext|>", "<|", "|>", ",", "...", "word", "\u4e2d\u6587", "e\u0301", "\x1f", "\u200b"]
     texts = ["", " ", "  ", "a", " a", "a ", "a b", "a  b", "\n a"] + ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(3000)]
     tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
-    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
-    assert encoder(pa.array(texts), 2).to_pylist() == want
-    assert encoder(pa.array(texts[::-1]), 2).to_pylist() == want[::-1]  # now from memory
-    assert encoder(pa.array(["x y", "z"]), 2).to_pylist() == [[*tokenizer.encode(t).ids, 2] for t in ("x y", "z")]
-    assert encoder(pa.array([], pa.string()), 2).to_pylist() == []
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(texts)] == want
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(texts[::-1])] == want[::-1]  # now from memory
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer definition")
