@@ -347,6 +347,10 @@ def game_audit(spark, folder) -> DataFrame:
     return games.game_audit(t.plays, t.game_logs)
 
 
+def daily_standings(spark, folder) -> DataFrame:
+    return games.daily_standings(_t(spark, folder).game_logs)
+
+
 def hitting_streaks(spark, folder) -> DataFrame:
     t = _t(spark, folder)
     return games.hitting_streaks(t.plays, t.game_logs)

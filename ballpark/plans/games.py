@@ -55,3 +55,24 @@ def hitting_streaks(plays: DataFrame, game_logs: DataFrame) -> DataFrame:
     best = F.min(F.struct((-F.col("games")).alias("rank"), "first", "last", "games"))
     return streaks.groupBy("batterid").agg(best.alias("best")).select(
         "batterid", "best.games", F.col("best.first.gameid").alias("first_game"), F.col("best.last.gameid").alias("last_game"))
+
+
+def daily_standings(game_logs: DataFrame) -> DataFrame:
+    """Wins, losses and games behind the leader of every team of a league after each of its days of play."""
+    games = game_logs.dropDuplicates(["game_date", "game_num", "home_team"])
+
+    def side(team: str, league: str, own: str, other: str):
+        return F.struct(F.col(league).alias("league"), F.col(team).alias("team"),
+                        (F.col(own) > F.col(other)).cast("long").alias("won"), (F.col(own) < F.col(other)).cast("long").alias("lost"))
+
+    results = games.select(F.year("game_date").alias("season"), "game_date", F.inline(F.array(
+        side("visiting_team", "visiting_league", "roadscore", "homescore"), side("home_team", "home_league", "homescore", "roadscore"))))
+    days = results.groupBy("season", "league", "team", "game_date").agg(F.sum("won").alias("won"), F.sum("lost").alias("lost"))
+    # A league has a few dozen teams and at most a day of play for each day of the year.
+    calendar = days.select("season", "league", "game_date").distinct().join(days.select("season", "league", "team").distinct(), ["season", "league"])
+    so_far = Window.partitionBy("season", "league", "team").orderBy("game_date")
+    table = calendar.join(days, ["season", "league", "team", "game_date"], "left").select(
+        "season", "league", "game_date", "team", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(n) for c, n in (("won", "wins"), ("lost", "losses"))])
+    ahead = F.col("wins") - F.col("losses")
+    leader = F.max(ahead).over(Window.partitionBy("season", "league", "game_date"))
+    return table.withColumn("games_behind", (leader - ahead) / F.lit(2.0))

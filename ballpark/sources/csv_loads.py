@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from ballpark import schemas as S
 from ballpark.functions import teams as TM
 from ballpark.sources.folders import Folder
-from ballpark.sources.loads import publish
+from ballpark.sources.loads import publish, publish_corrections, read_corrected
 
 
 def file_name() -> Column:
@@ -231,7 +231,7 @@ GAME_LOGS_LAYOUT = {"partition_by": ["season"], "sort_by": ["game_date", "home_t
 def _load(rows: DataFrame, source: str, table: str, load: str | None, glob: str = "*", **layout) -> bool:
     """Publish the rows read from ``source``; the same files are never loaded twice.
 
-    ``load`` names the load; by default the names, sizes and dates of its files do.
+    ``load`` names the load; by default the paths, sizes and dates of its files do.
     """
     return publish(rows, table, load or f"files-{Folder(rows.sparkSession, source).fingerprint(glob)}", **layout)
 
@@ -241,6 +241,17 @@ def load_plays(spark: SparkSession, folder: str, table: str, load: str | None =
     return _load(read_plays(spark, folder), folder, table, load, "*.BEV", **PLAYS_LAYOUT)
 
 
+def load_corrected_plays(spark: SparkSession, folder: str, table: str, delivery: str | None = None) -> bool:
+    """Load .BEV files whose games replace their older rows in the plays table (see :func:`read_plays_table`)."""
+    delivery = delivery or f"files-{Folder(spark, folder).fingerprint('*.BEV')}"
+    return publish_corrections(read_plays(spark, folder), table, delivery, **PLAYS_LAYOUT)
+
+
+def read_plays_table(spark: SparkSession, table: str) -> DataFrame:
+    """The loaded plays, each corrected game as its last correction has it."""
+    return read_corrected(spark, table, "gameid")
+
+
 def load_rosters(spark: SparkSession, folder: str, table: str, load: str | None = None) -> bool:
     return _load(read_rosters(spark, folder), folder, table, load, "*.ROS")
 

@@ -39,10 +39,10 @@ class Folder:
         return [n for n in self.names() if not n.startswith(("_", "."))]
 
     def fingerprint(self, pattern: str = "*") -> str:
-        """A digest of the names, sizes and dates of the files, to know a delivery again."""
-        found = sorted((s.getPath().getName(), s.getLen(), s.getModificationTime())
-                       for s in self._fs.listStatus(self.root) if s.isFile())
-        return hashlib.sha256(repr([f for f in found if fnmatchcase(f[0], pattern)]).encode()).hexdigest()[:32]
+        """A digest of the files' paths, sizes and dates, to know a delivery again."""
+        found = sorted((s.getPath().toString(), s.getLen(), s.getModificationTime())
+                       for s in self._fs.listStatus(self.root) if s.isFile() and fnmatchcase(s.getPath().getName(), pattern))
+        return hashlib.sha256(repr(found).encode()).hexdigest()[:32]
 
     def make(self) -> None:
         self._fs.mkdirs(self.root)

@@ -14,6 +14,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ballpark.sources.folders import Folder
 
@@ -74,3 +75,30 @@ def read_loads(spark: SparkSession, table: str, only: list[str] | None = None) -
     """The rows of all loads of a table, or of some, without the column that names them."""
     df = spark.read.parquet(table)
     return (df if only is None else df.where(df[LOAD].isin(only))).drop(LOAD)
+
+
+#: Begins the names of loads that replace what earlier loads say about the same things.
+CORRECTED = "corrected-"
+
+
+def publish_corrections(rows: DataFrame, table: str, delivery: str, **layout) -> bool:
+    """Add ``rows`` as one load that replaces older rows; False if this delivery is there already.
+
+    :func:`read_corrected` leaves the replaced rows out.  Corrections are numbered in the order
+    they arrive, so deliver them one after another.
+    """
+    before = [load for load in loads(rows.sparkSession, table) if load.startswith(CORRECTED)]
+    if any(load.split("-", 2)[2] == delivery for load in before):
+        return False
+    return publish(rows, table, f"{CORRECTED}{len(before) + 1:08}-{delivery}", **layout)
+
+
+def read_corrected(spark: SparkSession, table: str, key: str) -> DataFrame:
+    """The rows of a table as corrected: for every ``key`` only those of its last correction, if it has one.
+
+    The corrected keys are read from the correcting loads alone.
+    """
+    rows = spark.read.parquet(table)
+    last = (rows.where(F.col(LOAD).startswith(CORRECTED)).groupBy(F.col(key).alias("_key")).agg(F.max(LOAD).alias("_last")))
+    return (rows.join(last, F.col(key) == F.col("_key"), "left").where(F.col("_last").isNull() | (F.col("_last") == F.col(LOAD)))
+            .drop("_key", "_last", LOAD))

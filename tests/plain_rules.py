@@ -99,6 +99,19 @@ class Rules:
     def games_since(self):
         return [tuple(r) for r in self.logs if r.game_date.isoformat() > "2024-02-01"]
 
+    def daily_standings(self):
+        games, sides = {(r.game_date, r.game_num, r.home_team): r for r in self.logs}, defaultdict(list)
+        for r in games.values():
+            sides[r.game_date.year, r.visiting_league].append((r.game_date, r.visiting_team, r.roadscore - r.homescore))
+            sides[r.game_date.year, r.home_league].append((r.game_date, r.home_team, r.homescore - r.roadscore))
+        out = []
+        for (year, league), rows in sides.items():
+            for day in {d for d, *_ in rows}:
+                won = {t: [sum(m * sign > 0 for d, u, m in rows if u == t and d <= day) for sign in (1, -1)] for _, t, _ in rows}
+                best = max(w - x for w, x in won.values())
+                out += [(year, league, day, t, w, x, (best - w + x) / 2) for t, (w, x) in won.items()]
+        return out
+
     # --- sums over plays
 
     def sums(self, plays, key, start=0):

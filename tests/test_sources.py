@@ -228,3 +228,15 @@ def test_game_logs(spark):
     rows = sorted(read_loads(spark, table).collect())
     assert [(str(r.game_date), r.length_of_game_outs, r.completion_info, r.attendance, r.season) for r in rows] == [
         ("1992-04-10", 54, "a, b", None, 1992)] * 2 + [("1993-04-10", None, "a, b", None, 1993)]
+
+
+def test_corrected_games_replace_their_older_rows(spark):
+    base = tempfile.mkdtemp()
+    table, first, second, third = (os.path.join(base, x) for x in ("plays", "a", "b", "c"))
+    _write(first, "1992NYA.BEV", _play() * 2 + _play(gameid="NYA199204110") * 2)
+    _write(second, "1992NYA.BEV", _play(batter="ccccc001") + _play(gameid="NYA199204120"))
+    _write(third, "1992NYA.BEV", _play(batter="ddddd001") * 2)
+    L.load_plays(spark, first, table)
+    assert [L.load_corrected_plays(spark, f, table) for f in (second, second, third)] == [True, False, True]
+    got = sorted((r.gameid, r.batterid) for r in L.read_plays_table(spark, table).collect())
+    assert got == [("NYA199204100", "ddddd001")] * 2 + [("NYA199204110", "aaaaa001")] * 2 + [("NYA199204120", "aaaaa001")]

@@ -22,7 +22,7 @@ NAMES = ["canonical_team", "canonical_franchise", "batting_team", "player_games"
          "one_and_done_batter_totals", "one_and_done_steals", "one_and_done_caught", "one_and_done_zero_fill", "runs_created",
          "runs_created_ranks", "best_rc_by_franchise", "best_rc_sb_by_franchise", "wraa", "wgdp", "wsb_by_flags", "defense_franchise",
          "replacement_runs", "season_war", "war_all_seasons", "player_drilldown", "player_war_drilldown", "war", "war_ranks",
-         "best_war_by_franchise"]
+         "best_war_by_franchise", "daily_standings"]
 EVENTS = [("S8/G", {"eventtype": 20, "hitvalue": 1}), ("D7", {"eventtype": 21, "hitvalue": 2}), ("T9", {"eventtype": 22, "hitvalue": 3}),
           ("HR/7", {"eventtype": 23, "hitvalue": 4}), ("W", {"eventtype": 14, "abflag": "F"}), ("IW", {"eventtype": 15, "abflag": "F"}),
           ("HP", {"eventtype": 16, "abflag": "F"}), ("8/F8", {}), ("64(1)3/GDP/G6", {}), ("K+SB2", {"eventtype": 3}),
@@ -48,7 +48,7 @@ def _tables(spark):
                               "batterid": rng.choice(people), "pitcherid": rng.choice(people), "outs": rng.randint(0, 2), "batterpos": rng.choice([5, 10]),
                               "runnerid1st": base(), "runnerid2nd": base(), "runnerid3rd": base(), **fields})
     plays += plays[:40]
-    logs = [(dt.date(y, 4, 10 + g), 0, "Fri", "A", "AL", 1, "B", "AL", 1, rng.randint(0, 9), rng.randint(0, 9), rng.choice([51, 54, None]),
+    logs = [(dt.date(y, 4, 10 + g), 0, "Fri", "ABCD"[g % 4], rng.choice(["AL", "NL"]), 1, "DABC"[g % 4], "AL", 1, rng.randint(0, 9), rng.randint(0, 9), rng.choice([51, 54, None]),
              "D", None, "x", None, None) for y in (1900, 1950, 1992) for g in range(6)]
     logs += [(dt.date(2024, m, 1), *logs[0][1:]) for m in (1, 2, 3)] + logs[:2]
     fielding = []
