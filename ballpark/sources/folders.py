@@ -40,8 +40,9 @@ class Folder:
 
     def fingerprint(self, pattern: str = "*") -> str:
         """A digest of the files' paths, sizes and dates, to know a delivery again."""
-        found = sorted((s.getPath().toString(), s.getLen(), s.getModificationTime())
-                       for s in self._fs.listStatus(self.root) if s.isFile() and fnmatchcase(s.getPath().getName(), pattern))
+        one = self._fs.getFileStatus(self.root).isFile()
+        files = self._fs.globStatus(self.root if one else self._path(self.root, pattern))
+        found = sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in files)
         return hashlib.sha256(repr(found).encode()).hexdigest()[:32]
 
     def make(self) -> None:
