@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ballpark.operators.joins import bounded
 from ballpark.operators.rank import best_in_group, rank_in_group
-from ballpark.plans import (codes, expectancy, facts, games, league, matchups, one_and_done, pitching,
-                            simulations, value)
+from ballpark.plans import (careers, codes, expectancy, facts, games, league, matchups, one_and_done, people, pitching,
+                            simulations, value, win_probability)
 from ballpark.sources.named import NamedTables
 from ballpark.sources.tables import Tables, plays_of_season
 
@@ -367,3 +367,23 @@ def simulation_outlook(spark, folder) -> DataFrame:
 
 def simulation_rank_moves(spark, folder) -> DataFrame:
     return simulations.simulation_rank_moves(_t(spark, folder).sim_rank_changes)
+
+
+def win_probability_added(spark, folder) -> DataFrame:
+    return win_probability.win_probability_added(_t(spark, folder).plays)
+
+
+# --- players across seasons and sources --------------------------------------
+
+def similar_careers(spark, folder) -> DataFrame:
+    return careers.similar_careers(_t(spark, folder).plays)
+
+
+def player_crosswalk(spark, folder) -> DataFrame:
+    t = _t(spark, folder)
+    return people.player_crosswalk(t.defense, t.team_franchise, t.rosters)
+
+
+def teammate_chains(spark, folder, start: str | None = None) -> DataFrame:
+    """Links from ``start``, by default the player with the most team seasons, to every player."""
+    return people.teammate_chains(_t(spark, folder).rosters, start)

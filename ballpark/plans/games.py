@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballpark.plans.expectancy import RUNS_SQL
 from ballpark.plans.matchups import in_regular_season
 
 
+def final_score(score: str, batting: str) -> Column:
+    """The largest score a side reached: ``score`` before a play plus the play's runs while it was ``batting``."""
+    return F.max(F.expr(f"{score} + CASE WHEN {batting} THEN {RUNS_SQL} ELSE 0 END"))
+
+
 def game_audit(plays: DataFrame, game_logs: DataFrame) -> DataFrame:
     """Every game of either side: its rows, its repeated plays and whether the final scores agree."""
-    def reached(score: str, batting: str):
-        return F.max(F.expr(f"{score} + CASE WHEN {batting} THEN {RUNS_SQL} ELSE 0 END"))
-
     # Dealt by game once: copies of a play lie in the same game.
     played = (plays.repartition("gameid").groupBy(*plays.columns).agg(F.count(F.lit(1)).alias("_copies")).groupBy("gameid")
               .agg(F.sum("_copies").alias("play_rows"), F.sum(F.col("_copies") - 1).alias("repeated_rows"),
-                   reached("visscore", "battingteam = 0").alias("visitor_runs"),
-                   reached("homescore", "battingteam != 0").alias("home_runs")))
+                   final_score("visscore", "battingteam = 0").alias("visitor_runs"),
+                   final_score("homescore", "battingteam != 0").alias("home_runs")))
     gameid = F.concat("home_team", F.date_format("game_date", "yyyyMMdd"), F.col("game_num").cast("string"))
     logged = game_logs.groupBy(gameid.alias("gameid")).agg(
         F.count(F.lit(1)).alias("log_rows"), F.collect_set(F.struct("roadscore", "homescore")).alias("scores"))
