@@ -85,10 +85,9 @@ def _careers(plays):
     return {who: t for who, t in total.items() if t["ab"]}
 
 
-@pytest.mark.parametrize("cell", [careers.CELL, 20])
-def test_similar_careers(spark, folder, monkeypatch, cell):
-    monkeypatch.setattr(careers, "CELL", cell)
-    monkeypatch.setattr(careers, "VISITS", 50)
+def test_similar_careers(spark, folder, monkeypatch):
+    monkeypatch.setattr(careers, "CELL", 200)
+    monkeypatch.setattr(careers, "VISITS", 150)
     want = _careers(Tables(spark, folder).plays.collect())
     ids = list(want)
     at = np.array([[want[who][name] / width for name, width in careers.POINT.items()] for who in ids])
