@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ballpark.llm.graph import components
@@ -123,18 +123,29 @@ def _compared(percent: int):
 
 
 def _across(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between different components that share a bucket."""
+    """Links between different components that share a bucket.
+
+    Outsiders, the members beside a bucket's largest component, are compared with all its
+    members.  A member is copied once for each block of outsiders: one outsider beside very
+    many near copies costs one copy of each.
+    """
     sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
     mixed = (sizes.groupBy("bucket").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("n"),
                                          F.max(F.struct("n", "component")).alias("main")).where("parts > 1"))
     members = (placed.join(mixed, "bucket").join(sets, "id")
-               .withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int"))
-               .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+               .withColumn("rows", F.ceil((F.col("n") - F.col("main.n")) / BLOCK).cast("int"))
+               .withColumn("columns", F.ceil(F.col("n") / BLOCK).cast("int")))
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
     fields = ["bucket", "id", "component", "shingles"]
     outsiders = members.where("component <> main.component").select(
-        *fields, F.col("own").alias("x"), every.alias("y"), F.lit(True).alias("outside"))
-    others = members.select(*fields, every.alias("x"), F.col("own").alias("y"), F.lit(False).alias("outside"))
+        *fields, own("rows").alias("x"), every("columns").alias("y"), F.lit(True).alias("outside"))
+    others = members.select(*fields, every("rows").alias("x"), own("columns").alias("y"), F.lit(False).alias("outside"))
     return (outsiders.unionByName(others).groupBy("bucket", "x", "y")
             .applyInArrow(_compared(percent), "a long, b long").distinct())
 

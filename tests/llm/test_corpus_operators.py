@@ -16,6 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from ballpark.llm import near_duplicates
 from ballpark.llm.contamination import benchmark_overlap, drop_contaminated
 from ballpark.llm.disclosure import disclosing_terms, find_personal_data, mask_personal_data
 from ballpark.llm.language_model import Hmm, ModelShape, log_likelihoods, score_language
@@ -111,6 +112,17 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in drop_near_duplicates(docs.unionByName(docs)).collect()) == sorted(set(group.values()))
 
 
+def test_outsiders_meet_every_component(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 10)
+    # One bucket: 60 members of a component and an outsider, then 35 outsiders.  Only true links are returned.
+    for outsiders in (1, 35):
+        placed = spark.createDataFrame([(7, i, 0 if i < 60 else i) for i in range(60 + outsiders)], "bucket long, id long, component long")
+        sets = spark.createDataFrame([(i, [*range(10), 100 + i]) for i in range(60 + outsiders)], "id long, shingles array<long>")
+        links = near_duplicates._across(placed, sets, 80).collect()
+        # 10 of 12 shingles are common, so every outsider is tied to every component.
+        assert {(r.a, 0 if r.b < 60 else r.b) for r in links} == {
+            (a, b) for a in range(60, 60 + outsiders) for b in (0, *range(60, 60 + outsiders)) if a != b}
+
 def test_a_close_text_does_not_hide_a_linked_one_of_its_component():
     # Of ten shingles, the outsider shares eight with document 2 (0.67) and nine with document 3 (0.82).
     sets = {1: range(10), 2: range(2, 12), 3: range(1, 11)}
