@@ -1,6 +1,7 @@
 """Loaders on small invented CSV files, including odd rows."""
 
 import os
+import re
 import tempfile
 import time
 
@@ -51,6 +52,14 @@ def test_plays_load_fails_on_a_bad_integer(spark):
     assert not os.path.exists(os.path.join(table, "_SUCCESS"))
 
 
+def test_code_that_parses_plays_is_short_enough_to_be_compiled(spark, capsys):
+    d = tempfile.mkdtemp()
+    _write(d, "1992NYA.BEV", _play())
+    L.read_plays(spark, d).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods
+
+
 def test_rosters_and_teams_take_the_season_from_the_file_name(spark):
     d = tempfile.mkdtemp()
     # invented roster rows: trailing space, accent, blank throwing hand
