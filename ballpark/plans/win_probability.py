@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ballpark.functions import teams as T
 from ballpark.operators.joins import bounded
-from ballpark.operators.materialize import materialize
+from ballpark.operators.materialize import materialize_wide
 from ballpark.plans.expectancy import BASES_AFTER_SQL, BASES_SQL, RUNS_SQL
 from ballpark.plans.games import final_score
 
@@ -22,20 +22,23 @@ def _state(inning: Column, side: Column, outs: Column, bases: Column, lead: Colu
 def valued_plays(plays: DataFrame) -> DataFrame:
     """Each play's ``state`` before it and ``next`` after it, and the batting side's ``result`` of the game.
 
-    After the third out ``next`` is the start of the other side's turn (``over``).
+    After the third out ``next`` is the start of the other side's turn (``over``).  There is one
+    final score per game, so a hash table of each task's games finds them without sorting the plays.
     """
     finals = plays.groupBy("gameid").agg(final_score("visscore", "battingteam = 0").alias("visitors"),
                                          final_score("homescore", "battingteam != 0").alias("home"))
-    ahead = F.signum(F.col("visitors") - F.col("home")) * F.expr("CASE WHEN battingteam = 0 THEN 1 ELSE -1 END")
     lead = F.expr("CASE WHEN battingteam = 0 THEN visscore - homescore ELSE homescore - visscore END")
     visitors, outs, lead_after = F.col("battingteam") == 0, F.col("outs") + F.col("outsonplay"), lead + F.expr(RUNS_SQL)
     over = outs >= 3
     following = F.when(over, _state(F.when(visitors, F.col("inning")).otherwise(F.col("inning") + 1),
                                     visitors.cast("int"), F.lit(0), F.lit(NO_RUNNERS), -lead_after))
-    return plays.join(finals, "gameid").select(
-        T.season_of(F.col("gameid")).alias("season"), "batterid", "pitcherid", ((ahead + 1) / 2).alias("result"), over.alias("over"),
+    states = plays.select(
+        "gameid", "battingteam", "batterid", "pitcherid", over.alias("over"),
         _state(F.col("inning"), (~visitors).cast("int"), F.col("outs"), F.expr(BASES_SQL), lead).alias("state"),
         following.otherwise(_state(F.col("inning"), (~visitors).cast("int"), outs, F.expr(BASES_AFTER_SQL), lead_after)).alias("next"))
+    ahead = F.signum(F.col("visitors") - F.col("home")) * F.expr("CASE WHEN battingteam = 0 THEN 1 ELSE -1 END")
+    return states.join(finals.hint("shuffle_hash"), "gameid").select(
+        T.season_of(F.col("gameid")).alias("season"), "batterid", "pitcherid", ((ahead + 1) / 2).alias("result"), "over", "state", "next")
 
 
 def win_probability_added(plays: DataFrame) -> DataFrame:
@@ -47,7 +50,7 @@ def win_probability_added(plays: DataFrame) -> DataFrame:
     and leads occur together, whatever the number of games, so their chances are broadcast.
     The plays with their game's result are stored once and read twice.
     """
-    rows = materialize(valued_plays(plays))
+    rows = materialize_wide(valued_plays(plays), "valued-plays")
     chances = rows.groupBy("state").agg(F.avg("result").alias("chance"))
     later = chances.toDF("next", "later")
     change = F.coalesce(F.when(F.col("over"), 1 - F.col("later")).otherwise(F.col("later")), F.col("result")) - F.col("chance")
