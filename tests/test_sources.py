@@ -249,3 +249,21 @@ def test_corrected_games_replace_their_older_rows(spark):
     assert [L.load_corrected_plays(spark, f, table) for f in (second, second, third)] == [True, False, True]
     got = sorted((r.gameid, r.batterid) for r in L.read_plays_table(spark, table).collect())
     assert got == [("NYA199204100", "ddddd001")] * 2 + [("NYA199204110", "aaaaa001")] * 2 + [("NYA199204120", "aaaaa001")]
+
+
+def test_only_seasons_with_corrections_are_compared_with_them(spark, capsys):
+    work = tempfile.mkdtemp()
+    first, second, table = f"{work}/first", f"{work}/second", f"{work}/plays"
+    for folder in (first, second):
+        os.mkdir(folder)
+    _write(first, "1992NYA.BEV", _play("NYA199204100") + _play("NYA199204110"))
+    _write(first, "1993NYA.BEV", _play("NYA199304100") * 2)
+    _write(second, "1992NYA.BEV", _play("NYA199204100", eventcode="K"))
+    L.load_plays(spark, first, table)
+    L.load_corrected_plays(spark, second, table)
+    plays = L.read_plays_table(spark, table)
+    assert sorted((r.gameid, r.eventcode) for r in plays.collect()) == [
+        ("NYA199204100", "K"), ("NYA199204110", "S8/G"), ("NYA199304100", "S8/G"), ("NYA199304100", "S8/G")]
+    plays.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert any("season" in line for line in filters)
