@@ -10,7 +10,7 @@ import pytest
 from ballpark import jobs
 from ballpark.plans import careers
 from ballpark.plans.people import player_crosswalk, teammate_chains
-from ballpark.plans.win_probability import win_probability_added
+from ballpark.plans.win_probability import valued_plays, win_probability_added
 from ballpark.sources.tables import Tables
 from tests import micro
 from tests.plain_rules import franchise
@@ -68,6 +68,12 @@ def test_worked_win_probability(spark):
     assert got == {"aaaaa001": (1992, 0.0, 0.0), "ppppp001": (1992, 0.0, 0.0)}
 
 
+def test_plays_are_not_sorted_to_find_their_final_score(spark, capsys):
+    valued_plays(micro.plays(spark, [{}])).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def _careers(plays):
     total, games = defaultdict(Counter), defaultdict(set)
     for p in plays:
