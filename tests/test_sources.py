@@ -6,6 +6,7 @@ import tempfile
 import time
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ballpark.sources import csv_loads as L
@@ -149,6 +150,26 @@ def test_incremental_load_takes_each_file_once(spark):
     assert sorted(f for f in os.listdir(archive) if f.endswith(".BEV")) == ["1992NYA.BEV", "1993BOS.BEV"]
 
 
+def test_incremental_load_has_no_task_for_every_file(spark):
+    base = tempfile.mkdtemp()
+    drop, table, ckpt, archive = (os.path.join(base, x) for x in ("drop", "plays", "ckpt", "processed"))
+    names = [f"{1950 + n % 2}{n:03}.BEV" for n in range(150)]
+    for name in names:
+        _write(drop, name, _play())
+    _write(archive, names[0], "")  # a name that is taken
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(setting), spark.sparkContext.statusTracker()
+    first = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+    for _ in range(2):  # a restart looks up the last batch again
+        run_incremental_load(spark, "plays", drop, table, ckpt, archive)
+    last = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+    stages = [s for s in map(tracker.getStageInfo, range(first, last)) if s]
+    assert len(stages) > 3 and max(s.numTasks for s in stages) < 50
+    assert spark.conf.get(setting) == before
+    assert spark.read.parquet(table).count() == 150
+    assert Folder(spark, drop).names() == names[:1] and Folder(spark, archive).names() == sorted(names)
+
+
 def test_old_files_and_all_ways_of_loading_meet_in_one_table(spark):
     base = tempfile.mkdtemp()
     drop, table, inbox = (os.path.join(base, x) for x in ("drop", "rosters", "inbox"))
