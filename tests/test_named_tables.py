@@ -51,3 +51,12 @@ def test_contents_and_loads(spark, tmp_path):
     with pytest.raises(ValueError):
         NamedTables(spark, str(tmp_path / "other"))
     assert NamedTables(spark, str(tmp_path)).rosters.count() == 7
+
+
+def test_contents_tell_rows_apart_by_hashes_of_their_values(spark, tmp_path):
+    tables = NamedTables(spark, str(tmp_path), move_names=True)
+    rows = [("a", None, "B", "NYA", 1992), ("a", "B", None, "NYA", 1992), (None, "a", "B", "NYA", 1992), ("a", None, "B", "NYA", 1992)]
+    tables.load(micro.rosters(spark, rows), "rosters")
+    contents = tables.contents("rosters")
+    assert [(r.row_count, r.distinct_rows) for r in contents.collect()] == [(4, 3)]
+    assert "to_json" not in contents._jdf.queryExecution().optimizedPlan().toString()  # no row is written as text for this
