@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import sys
+from functools import cache
+from unicodedata import category, normalize
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +17,30 @@ from ballpark.operators.materialize import materialize
 LINKS_PER_PASS = 6
 
 
+@cache
+def _decompositions() -> str:
+    """As JSON, what every character stands for that is ASCII but for its accents, or partly so."""
+    found = {}
+    for c in map(chr, range(0x80, sys.maxunicode + 1)):
+        parts = normalize("NFKD", c)
+        if parts != c and (any(p.isascii() for p in parts) or all(category(p)[0] == "M" for p in parts)):
+            found[c] = parts
+    return json.dumps(found)
+
+
+def _decomposed(name: Column) -> Column:
+    """``name`` with letters and accents apart; characters without any ASCII part stay."""
+    parts = F.from_json(F.lit(_decompositions()), "map<string,string>")
+    return F.array_join(F.transform(F.split(name, ""), lambda c: F.when(c < "\x80", c).otherwise(F.coalesce(parts[c], c))), "")
+
+
 def _plain_names(names: DataFrame) -> DataFrame:
     """``name`` and ``plain``: only its letters a to z, without accents and a closing jr, sr, ii, iii or iv."""
-    @F.pandas_udf("string")
-    def decomposed(name):
-        return name.str.normalize("NFKD")
-
     def plain(name: Column) -> Column:
         letters = F.lower(F.regexp_replace(name, r"\p{M}", ""))
         return F.regexp_replace(F.regexp_replace(letters, r"(^|\s)(jr|sr|ii|iii|iv)\.?\s*$", ""), "[^a-z]", "")
 
-    return names.distinct().select("name", plain(decomposed("name")).alias("plain")).where("plain != ''")
+    return names.distinct().select("name", plain(_decomposed(F.col("name"))).alias("plain")).where("plain != ''")
 
 
 def player_crosswalk(defense: DataFrame, team_franchise: DataFrame, rosters: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from ballpark import jobs
 from ballpark.plans import careers
-from ballpark.plans.people import player_crosswalk, teammate_chains
+from ballpark.plans.people import _plain_names, player_crosswalk, teammate_chains
 from ballpark.plans.win_probability import valued_plays, win_probability_added
 from ballpark.sources.tables import Tables
 from tests import micro
@@ -155,6 +155,19 @@ def test_names_across_sources(spark):
         (1, "nunez", 1, 1), (2, None, 0, 0), (3, None, 0, 0), (4, None, 1, 2)}
 
 
+def test_plain_names_of_all_characters(spark):
+    # Names made up for the test: every character once, after a suffix and between letters.
+    chars = [chr(c) for c in range(1, 0x30000) if not 0xD800 <= c < 0xE000 and unicodedata.category(chr(c)) not in ("Cn", "Co")]
+    names = [f"Al{a}Jr{b}" for a, b in zip(chars[::2], chars[1::2])]
+    got = {r.name: r.plain for r in _plain_names(spark.createDataFrame([(n,) for n in names], "name string")).collect()}
+
+    def plain(name):
+        text = "".join(c for c in unicodedata.normalize("NFKD", name) if unicodedata.category(c)[0] != "M").lower()
+        text = re.sub(r"(^|\s)(jr|sr|ii|iii|iv)\.?\s*$", "", text, flags=re.A)
+        return re.sub("[^a-z]", "", text)
+    assert {n: (got[n], plain(n)) for n in names if got[n] != plain(n)} == {}
+
+
 def test_teammate_chains(spark, folder):
     teams, players = defaultdict(set), defaultdict(set)
     for r in Tables(spark, folder).rosters.collect():
