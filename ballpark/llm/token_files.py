@@ -13,6 +13,7 @@ import re
 import zlib
 from array import array
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,36 +38,83 @@ _ROWS = 256
 #: Between two words that one space parts, tokens never cross, so that both sides
 #: can be encoded on their own.
 _PIECES = re.compile(r"(?<=\S) (?=\S)")
+#: Nor do they cross from a letter to one of these marks.
+_MARKS = ".,;:!?#$%&*"
+#: Special tokens within a word, across a letter and a mark, or across lines.
+_WITHIN_WORDS = re.compile(rf"\s*[^\W\d_]+\s*|.*[^\W\d_][{_MARKS}].*|.*\n.*", re.DOTALL)
+#: Latin letters that aren't ASCII, as a byte-level model writes them: a character for each byte.
+_LETTERS = {c: "".join(chr(b + 162 if b <= 160 else 323 if b == 173 else b) for b in chr(c).encode())
+            for c in range(0x80, 0x250) if chr(c).isalpha()}
+
+
+class _Pieces(dict):
+    """Ids of pieces of text that follow ``space``, with that.  A piece is encoded when it is first looked up."""
+
+    def __init__(self, tokenizer, space: str, after: _Pieces | None = None):
+        super().__init__()
+        self._tokenizer, self._model, self._space = tokenizer, tokenizer.model, space
+        self._start = "\u0120" if space else ""  # the model's name for a space
+        #: Pieces that follow no space.
+        self._after = self if after is None else after
+        self._line_end = array("I", tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
+        self._by_word = tokenizer.normalizer is None and not any(
+            _WITHIN_WORDS.fullmatch(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+
+    def encode(self, piece: str) -> bytes:
+        found = self._tokenizer.encode_batch_fast([self._space + piece], add_special_tokens=False)
+        return array("I", found[0].ids).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        if self._by_word and piece.isalpha() and (piece.isascii() or max(piece) < "\u0250"):
+            word = self._start + (piece if piece.isascii() else piece.translate(_LETTERS))
+            ids = self[piece] = array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
+            return ids
+        if not piece or piece.strip() != piece:
+            raise KeyError(piece)  # there is more than one space around it
+        if self._by_word:
+            line, *more = piece.split("\n")
+            if more and all(x and x.strip() == x for x in (line, *more)):  # hardly ever seen again, so not kept
+                return self[line] + b"".join(self._line_end + self._after[x] for x in more)
+            word = piece.rstrip(_MARKS)
+            if word != piece and "A" <= word[-1:] < "\u0250" and word[-1].isalpha():
+                ids = self[piece] = self[word] + self._after[piece[len(word):]]
+                return ids
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+    def forget(self) -> None:
+        """Keep the half that was seen first, which has most of the frequent pieces."""
+        kept = list(islice(self.items(), len(self) // 2))
+        self.clear()
+        self.update(kept)
 
 
 class Encoder:
-    """A byte-level BPE tokenizer that encodes each different piece of text once."""
+    """A byte-level BPE tokenizer that remembers the ids of words."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(definition)
-        #: Ids of pieces that follow a space, with that space.
-        self._known: dict[str, bytes] = {}
+        tokenizer = Tokenizer.from_str(definition)
+        self._first = _Pieces(tokenizer, "")
+        self._known = _Pieces(tokenizer, " ", self._first)
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+    def _ids(self, text: str) -> bytes:
+        first, *rest = text.split(" ")
+        try:
+            return self._first[first] + b"".join(map(self._known.__getitem__, rest))
+        except KeyError:  # more than one space somewhere
+            first, *rest = _PIECES.split(text)
+            return self._first.encode(first) + b"".join(
+                self._known[p] if p.strip() == p else self._known.encode(p) for p in rest)
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
-        firsts, others = [], []
-        for text in texts:
-            parts = text.split(" ")
-            if "" in parts or list(map(str.strip, parts)) != parts:  # more than one space somewhere
-                parts = _PIECES.split(text)
-            firsts.append(parts[0])
-            others.append(parts[1:])
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = list(set().union(*others).difference(self._known))
-        self._known.update(zip(new, self._encode([" " + p for p in new])))
-        return [first + b"".join(map(self._known.__getitem__, rest)) for first, rest in zip(self._encode(firsts), others)]
+        found = [self._ids(text) for text in texts]
+        if len(self._known) + len(self._first) > REMEMBERED:
+            self._known.forget()
+            self._first.forget()
+        return found
 
 
 @lru_cache(1)

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ballpark.llm import near_duplicates
+from ballpark.llm import near_duplicates, token_files
 from ballpark.llm.contamination import benchmark_overlap, drop_contaminated
 from ballpark.llm.disclosure import disclosing_terms, find_personal_data, mask_personal_data
 from ballpark.llm.language_model import Hmm, ModelShape, log_likelihoods, score_language
@@ -184,6 +184,31 @@ def test_ids_equal_those_of_whole_texts():
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder(texts[::-1])] == want[::-1]  # now from memory
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer definition")
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    tokenizer, encoder = Tokenizer.from_str(definition), Encoder(definition)
+    rng = random.Random(8)
+    words = ["river", "Gr\u00f6\u00dfe", "caf\u00e9", "it's", "x1", "\u4e2d", "\u00aa", "<|endoftext|>", "<|endoftext", "a\nb", "(", "", "\u01c5", "e\u0301"]
+    marks = ["", "", ",", ".", "...", "?!", "$$$", ".)", "'", ";s", "|>", "*a*"]
+    texts = [" ".join(rng.choice(words) + rng.choice(marks) for _ in range(rng.randint(1, 12))) for _ in range(3000)]
+    texts.append("a " + "\n".join(rng.choices(words[:5], k=5000)))  # a word on each line
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder(texts)] == want
+    monkeypatch.setattr(token_files, "REMEMBERED", 20)  # most are forgotten after each text
+    assert [np.frombuffer(encoder([t])[0], "<u4").tolist() for t in texts] == want
+
+    encoder = Encoder(definition)
+    encoder(["a river"])
+    encoder(["a river, river."])
+    assert "river" in encoder._known and encoder._known["river,"].startswith(encoder._known["river"])
+    monkeypatch.setattr(encoder._known, "_model", None)
+    encoder(["a river! river; river?!"])  # needs no more than the marks
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer definition")
 def test_token_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
