@@ -77,7 +77,10 @@ class _Pieces(dict):
                 return self[line] + b"".join(self._line_end + self._after[x] for x in more)
             word = piece.rstrip(_MARKS)
             if word != piece and "A" <= word[-1:] < "\u0250" and word[-1].isalpha():
-                ids = self[piece] = self[word] + self._after[piece[len(word):]]
+                again = word in self
+                ids = self[word] + self._after[piece[len(word):]]
+                if again:  # a rare word is hardly ever seen again with the same marks
+                    self[piece] = ids
                 return ids
         ids = self[piece] = self.encode(piece)
         return ids

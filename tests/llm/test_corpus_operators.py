@@ -205,6 +205,8 @@ def test_words_are_encoded_once_whatever_marks_follow(monkeypatch):
     encoder(["a river"])
     encoder(["a river, river."])
     assert "river" in encoder._known and encoder._known["river,"].startswith(encoder._known["river"])
+    encoder(["a lake."])
+    assert "lake" in encoder._known and "lake." not in encoder._known  # not before it is seen again
     monkeypatch.setattr(encoder._known, "_model", None)
     encoder(["a river! river; river?!"])  # needs no more than the marks
 
