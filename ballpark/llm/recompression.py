@@ -57,22 +57,24 @@ def symbols(names: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.nda
     return names, spans, low, high
 
 
-def window_keys(names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every window of ``length`` words, the number of the symbol that names it, its key, and the hash of its words."""
+def window_keys(names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of ``length`` words, the number of the symbol that names it, its key, the hash of its words,
+    and the first word that the symbol stands for."""
     windows = runs(names, length)
     if not len(windows):
-        return windows, windows, windows
+        return windows, windows, windows, windows
     found, spans, low, high = symbols(names)
     # Longest first, then by name.
     rank = (np.uint64(63) - np.minimum(spans, 63).astype(np.uint64) << np.uint64(58)) | found >> np.uint64(6)
     starts = np.arange(len(windows))
     a, b = np.searchsorted(low, starts), np.searchsorted(high, starts + length, side="right")
     # A window without a symbol of its own is its own key.
-    places, keys, some = len(found) + starts, windows.copy(), b > a
+    places, keys, begins, some = len(found) + starts, windows.copy(), starts.copy(), b > a
     if some.any():
         places[some] = range_minima(rank, a[some], b[some])
         keys[some] = found[places[some]]
-    return places, keys, windows
+        begins[some] = (np.cumsum(spans) - spans)[places[some]]
+    return places, keys, windows, begins
 
 
 def _marks(length: int):
@@ -81,7 +83,7 @@ def _marks(length: int):
             rows = []
             for text in batch.column(1).cast(pa.binary()):
                 words = (text.as_py() or b"").split()
-                _, keys, _ = window_keys(word_hashes(words), length)
+                _, keys, _, _ = window_keys(word_hashes(words), length)
                 rows.append((len(words), hashlib.blake2b(b" ".join(words), digest_size=16).digest(), np.unique(keys)))
             yield marks_batch(batch.column(0), rows)
     return run
@@ -91,6 +93,10 @@ def _windows(length: int):
     return lambda text: window_keys(word_hashes(text.split()), length)
 
 
+def _stretches(text: bytes, length: int) -> np.ndarray:
+    return runs(word_hashes(text.split()), length)
+
+
 def _kept(length: int):
     def run(batches):
         for batch in batches:
@@ -116,7 +122,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, key: str =
     marks = write_out(texts.mapInArrow(_marks(window_words), MARKS), "marks")
     firsts = first_texts(marks)
     shared = firsts.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    lost = repeated_windows(texts, marks, firsts, shared.select("key"), _windows(window_words), elsewhere=False)
+    lost = repeated_windows(texts, marks, firsts, shared.select("key"), _windows(window_words), _stretches, window_words, elsewhere=False)
     kept = texts.join(lost, "id", "left").select("id", "text", "runs", "whole").mapInArrow(
         _kept(window_words), "id long, n_removed long, kept_text string")
     return (kept.join(marks.select("id", "n"), "id")

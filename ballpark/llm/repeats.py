@@ -6,6 +6,8 @@ the window itself, from one place in it.  So only windows whose key occurs again
 need comparing.  Neighbouring windows mostly have their key from the same place
 and form a block.  Blocks are compared first; single windows are compared only
 where blocks with the same key differ, and then once for each different block.
+Even there most windows are found nowhere else, so groups of them are tried
+before, by the units that all windows of a group have in common.
 """
 
 from __future__ import annotations
@@ -67,8 +69,13 @@ def first_texts(marks: DataFrame) -> DataFrame:
                      .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")), "first-texts")
 
 
-#: From a text: for each window the place that its key is from, the key, and a hash of the window.
-Windows = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: From a text: for each window the place that its key is from, the key, a hash of the window,
+#: and the unit at which that place begins.
+Windows = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+#: From a text and a length: a hash of the units from every place on.
+Stretches = Callable[[bytes, int], np.ndarray]
+#: Windows that are tried together.
+GROUP = 16
 
 
 def _in_parts(rows_of, names: list[str]):
@@ -98,28 +105,51 @@ def _blocks(windows_of: Windows):
     overlap and tell all that the block holds.
     """
     def rows_of(text, wanted):
-        places, keys, windows = windows_of(text)
+        places, keys, windows, begins = windows_of(text)
         first = np.flatnonzero(np.concatenate([[True], places[1:] != places[:-1]]))
         first = first[np.isin(keys[first], wanted.to_numpy().view(np.uint64))]
         change = np.append(np.flatnonzero(places[1:] != places[:-1]), len(places) - 1)
         last = change[np.searchsorted(change, first)]
         count = last - first + 1
         block = mix(windows[first] * _FIRST + windows[last] * _LAST + count.astype(np.uint64))
-        return keys[first].view(np.int64), block.view(np.int64), first.astype(np.int32), count.astype(np.int32)
-    return _in_parts(rows_of, ["id", "key", "block", "start", "count"])
+        return (keys[first].view(np.int64), block.view(np.int64), first.astype(np.int32), count.astype(np.int32),
+                (begins[first] - first).astype(np.int32))
+    return _in_parts(rows_of, ["id", "key", "block", "start", "count", "ahead"])
 
 
-def _single_windows(windows_of: Windows):
+def _groups(stretches_of: Stretches, length: int):
+    """Windows of a block in groups, each with a hash of the units that all windows of the group have in common.
+
+    Groups are counted from the place of the key, so equal windows are in groups with equal hashes.
+    """
+    size = min(GROUP, length)
+
+    def rows_of(text, blocks):
+        start, count, ahead = (blocks.field(c).to_numpy().astype(np.int64) for c in ("start", "count", "ahead"))
+        settled = blocks.field("settled").to_numpy(zero_copy_only=False)
+        nearest = (ahead - count + 1) // size
+        n = ahead // size - nearest + 1
+        of = np.repeat(np.arange(len(n)), n)
+        group = nearest[of] + np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+        last = (start + ahead)[of] - group * size  # of a full group; a block may end before
+        hashes = mix(stretches_of(text, length - size + 1)[last] + group.astype(np.uint64))
+        first = np.maximum(last - size + 1, start[of])
+        return (hashes.view(np.int64), first.astype(np.int32),
+                (np.minimum(last + 1, (start + count)[of]) - first).astype(np.int32), settled[of])
+    return _in_parts(rows_of, ["id", "common", "start", "count", "settled"])
+
+
+def _single_windows(stretches_of: Stretches, length: int):
     def rows_of(text, blocks):
         start, count = (blocks.field(c).to_numpy() for c in ("start", "count"))
         settled = blocks.field("settled").to_numpy(zero_copy_only=False)
         at = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
-        return windows_of(text)[2][at].view(np.int64), at.astype(np.int32), np.repeat(settled, count)
+        return stretches_of(text, length)[at].view(np.int64), at.astype(np.int32), np.repeat(settled, count)
     return _in_parts(rows_of, ["id", "window", "start", "settled"])
 
 
 def repeated_windows(texts: DataFrame, marks: DataFrame, firsts: DataFrame, shared: DataFrame,
-                     windows_of: Windows, elsewhere: bool) -> DataFrame:
+                     windows_of: Windows, stretches_of: Stretches, length: int, elsewhere: bool) -> DataFrame:
     """``id`` with the ``runs`` (start, count) of its repeated windows, or ``whole`` where all are.
 
     With ``elsewhere`` a window is repeated if it occurs at any other place,
@@ -129,7 +159,7 @@ def repeated_windows(texts: DataFrame, marks: DataFrame, firsts: DataFrame, shar
     wanted = (firsts.select("id", F.explode("keys").alias("key")).join(shared, "key")
               .groupBy("id").agg(F.collect_list("key").alias("keys")))
     blocks = write_out(texts.join(wanted, "id").select("id", "text", "keys").mapInArrow(
-        _blocks(windows_of), "id long, key long, block long, start int, count int"), "blocks")
+        _blocks(windows_of), "id long, key long, block long, start int, count int, ahead int"), "blocks")
     kinds = write_out(blocks.groupBy("key", "block").agg(
         F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n")), "block-kinds")
     differing = kinds.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
@@ -138,13 +168,18 @@ def repeated_windows(texts: DataFrame, marks: DataFrame, firsts: DataFrame, shar
     settled = F.col("n") > 1 if elsewhere else F.col("first.id") < F.col("id")
     is_first = F.col("first") == F.struct("id", "start")
     judged = write_out(blocks.join(kinds, ["key", "block"]).select(
-        "id", "start", "count", settled.alias("settled"),
+        "id", "start", "count", "ahead", settled.alias("settled"),
         (F.col("kinds").isNotNull() & (~settled | (is_first & F.lit(elsewhere)))).alias("compared"))
         .where("settled or compared"), "judged-blocks")
 
-    compared = judged.where("compared").groupBy("id").agg(F.collect_list(F.struct("start", "count", "settled")).alias("blocks"))
-    windows = write_out(texts.join(compared, "id").select("id", "text", "blocks").mapInArrow(
-        _single_windows(windows_of), "id long, window long, start int, settled boolean"), "windows")
+    compared = judged.where("compared").groupBy("id").agg(F.collect_list(F.struct("start", "count", "ahead", "settled")).alias("blocks"))
+    groups = write_out(texts.join(compared, "id").select("id", "text", "blocks").mapInArrow(
+        _groups(stretches_of, length), "id long, common long, start int, count int, settled boolean"), "window-groups")
+    found = groups.groupBy("common").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"))
+    found = groups.join(found.where("n > 1" if elsewhere else "first < last").select("common"), "common")
+    found = found.groupBy("id").agg(F.collect_list(F.struct("start", "count", "settled")).alias("blocks"))
+    windows = write_out(texts.join(found, "id").select("id", "text", "blocks").mapInArrow(
+        _single_windows(stretches_of, length), "id long, window long, start int, settled boolean"), "windows")
     known = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count(F.lit(1)).alias("n"),
                                           F.max("settled").alias("many"))
     known = known.where("n > 1 or many" if elsewhere else "first < last").select("window", "first")

@@ -74,7 +74,16 @@ def chosen_places(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.nda
 
 
 def _windows(length: int):
-    return lambda text: tuple(np.concatenate(x) for x in zip(*chosen_places(text, length)))
+    def run(text):
+        places, keys, windows = (np.concatenate(x) for x in zip(*chosen_places(text, length)))
+        return places, keys, windows, places
+    return run
+
+
+def _stretches(text: bytes, length: int) -> np.ndarray:
+    data = np.frombuffer(text, np.uint8)
+    return np.concatenate([_substrings(data[at:at + STRETCH + length - 1], [length])[0]
+                           for at in range(0, len(data) - length + 1, STRETCH)])
 
 
 def _suffixes(batch: pa.RecordBatch, length: int) -> Iterator[tuple[bytes, list[int], np.ndarray]]:
@@ -227,14 +236,18 @@ def remove_repeated_strings(docs: DataFrame, window_bytes: int = 200, key: str =
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     marks = write_out(texts.mapInArrow(_marks(window_bytes), MARKS), "marks")
     firsts = first_texts(marks)
-    suffixes = marks.agg(F.sum(F.size("keys"))).first()[0] or 0
-    sample = texts.mapInArrow(_sampled(window_bytes, min(1.0, SAMPLE / max(1, suffixes))), "suffix binary")
+    suffixes, n = marks.agg(F.sum(F.size("keys")), F.count(F.lit(1))).first()
+    suffixes = suffixes or 0
+    # To find the ranges, some suffixes of some texts are enough.
+    share = min(1.0, SAMPLE / max(1, suffixes))
+    of_texts = min(1.0, max(20 * share, 2000 / max(1, n)))
+    sample = texts.sample(of_texts, seed=1).mapInArrow(_sampled(window_bytes, min(1.0, share / of_texts)), "suffix binary")
     sample = sorted(bytes(r[0]) for r in sample.distinct().collect())
     ranges = max(1, -(-suffixes // RANGE))
     bounds = texts.sparkSession.sparkContext.broadcast(sample[::max(1, len(sample) // ranges)][1:])
     shared = (texts.mapInArrow(_runs(window_bytes, bounds), "range int, shared binary, rest binary, owners array<long>")
               .groupBy("range").applyInArrow(_merge, "key long"))
-    lost = repeated_windows(texts, marks, firsts, shared, _windows(window_bytes), elsewhere=True)
+    lost = repeated_windows(texts, marks, firsts, shared, _windows(window_bytes), _stretches, window_bytes, elsewhere=True)
     kept = texts.join(lost, "id", "left").select("id", "text", "runs", "whole").mapInArrow(
         _kept(window_bytes), "id long, n_removed long, spans array<array<long>>, kept binary")
     return (kept.join(marks.select("id", "n"), "id")

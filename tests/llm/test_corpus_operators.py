@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ballpark.llm import near_duplicates, token_files
+from ballpark.llm import near_duplicates, repeats, token_files
 from ballpark.llm.contamination import benchmark_overlap, drop_contaminated
 from ballpark.llm.disclosure import disclosing_terms, find_personal_data, mask_personal_data
 from ballpark.llm.language_model import Hmm, ModelShape, log_likelihoods, score_language
@@ -284,6 +284,27 @@ def test_repeated_strings(docs):
         assert sum(b - a for a, b in got[i].spans) == got[i].n_removed == len(gone)
 
 
+def test_single_windows_are_compared_only_where_most_of_them_occurs_again(spark, monkeypatch):
+    # Pairs of random texts that share 150 bytes, or 190, or 260: only the last share whole windows.
+    rng, stored = random.Random(12), {}
+
+    def letters(n):
+        return "".join(rng.choices("abcdefghij ", k=n))
+
+    rows = []
+    for size in (150, 190, 260):
+        for _ in range(20):
+            same = letters(size)
+            rows += [(size, letters(300) + same + letters(300)) for _ in range(2)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    write = repeats.write_out
+    monkeypatch.setattr(repeats, "write_out", lambda df, name: stored.setdefault(name, write(df, name)))
+    got = {r.doc_id: r.n_removed for r in remove_repeated_strings(docs).collect()}
+    assert all(got[i] >= 260 if size == 260 else got[i] == 0 for i, (size, _) in enumerate(rows))
+    single = {r.id for r in stored["windows"].select("id").distinct().collect()}
+    assert single and not [i for i in single if rows[i][0] == 150]
+
+
 def test_merging_keeps_order_and_shared_lengths():
     rng = random.Random(3)
     runs = [sorted("".join(rng.choices("ab", k=6)).encode() for _ in range(n)) for n in (5, 0, 9, 1, 7)]
